@@ -197,3 +197,102 @@ def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible 75/25 split of the kept applications, seed 42."""
     kept = prepare_credit(applications(spark, data_dir)).rows.select("application_id")
     return assign_test(kept, "application_id", 0.25, 42).select("application_id", "is_test")
+
+
+# Reference SQL (DuckDB dialect) for the credit reports, used by the tests.
+APPLICATIONS_SQL = """
+WITH apps AS (SELECT DISTINCT * FROM credit_applications)
+"""
+
+CREDIT_BY_SEX_SQL = APPLICATIONS_SQL + """
+, g AS (SELECT sex AS grp, count(*) AS n, count_if(risk = 'good') AS positives
+        FROM apps GROUP BY sex)
+SELECT grp, CAST(n AS BIGINT) AS n, CAST(positives AS BIGINT) AS positives,
+       round_even(10000.0 * n / (SELECT count(*) FROM apps), 0) / 100 AS share_pct,
+       round_even(10000.0 * positives / n, 0) / 100 AS outcome_rate_pct
+FROM g WHERE grp IS NOT NULL
+"""
+
+CREDIT_BY_AGE_SQL = APPLICATIONS_SQL + """
+, b AS (
+  SELECT '18-25' AS band, count_if(age BETWEEN 18 AND 25) AS n,
+         count_if(age BETWEEN 18 AND 25 AND risk = 'good') AS positives, count(*) AS total FROM apps
+  UNION ALL
+  SELECT '26-35', count_if(age > 25 AND age <= 35),
+         count_if(age > 25 AND age <= 35 AND risk = 'good'), count(*) FROM apps
+  UNION ALL
+  SELECT '36-120', count_if(age > 35), count_if(age > 35 AND risk = 'good'), count(*) FROM apps)
+SELECT band, CAST(n AS BIGINT) AS n, CAST(positives AS BIGINT) AS positives,
+       coalesce(round_even(10000.0 * n / nullif(total, 0), 0) / 100, 0) AS share_pct,
+       coalesce(round_even(10000.0 * positives / nullif(total, 0), 0) / 100, 0) AS joint_share_pct
+FROM b
+"""
+
+COLUMN_LEVEL_SHARES_SQL = APPLICATIONS_SQL + """
+, long AS (
+  SELECT 'sex' AS column_name, sex AS level FROM apps
+  UNION ALL SELECT 'job', CAST(job AS VARCHAR) FROM apps
+  UNION ALL SELECT 'housing', housing FROM apps
+  UNION ALL SELECT 'saving_accounts', saving_accounts FROM apps
+  UNION ALL SELECT 'checking_account', checking_account FROM apps
+  UNION ALL SELECT 'purpose', purpose FROM apps
+  UNION ALL SELECT 'risk', risk FROM apps)
+SELECT column_name, level, CAST(count(*) AS BIGINT) AS n,
+       round_even(10000.0 * count(*) / (SELECT count(*) FROM apps), 0) / 100 AS share_pct
+FROM long WHERE level IS NOT NULL GROUP BY column_name, level
+"""
+
+TOP_PURPOSES_SQL = APPLICATIONS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, purpose) AS INTEGER) AS rank,
+       purpose, CAST(count(*) AS BIGINT) AS n
+FROM apps WHERE purpose IS NOT NULL GROUP BY purpose
+ORDER BY rank LIMIT 3
+"""
+
+TYPED_GROUP_FILTER_SQL = APPLICATIONS_SQL + """
+SELECT application_id, sex, job FROM apps
+WHERE sex = 'female' AND job = TRY_CAST('2' AS INTEGER)
+"""
+
+CREDIT_FILL_MISSING_SQL = APPLICATIONS_SQL + """
+SELECT application_id, coalesce(saving_accounts, 'no_inf') AS saving_accounts,
+       coalesce(checking_account, 'no_inf') AS checking_account
+FROM apps
+"""
+
+AGE_GROUP_CODES_SQL = APPLICATIONS_SQL + """
+, c AS (SELECT application_id, age,
+          CASE WHEN age > 18 AND age <= 35 THEN 'Young'
+               WHEN age > 35 AND age <= 120 THEN 'Old' END AS age_cat FROM apps)
+SELECT application_id, age, age_cat,
+       CAST(CASE age_cat WHEN 'Old' THEN 0 WHEN 'Young' THEN 1 END AS INTEGER) AS age_code
+FROM c
+"""
+
+BINARIZE_TARGET_SQL = APPLICATIONS_SQL + """
+SELECT application_id, (SELECT max(risk) FROM apps) AS positive,
+       CAST(CASE WHEN risk IS NULL THEN NULL
+                 WHEN risk = (SELECT max(risk) FROM apps) THEN 1 ELSE 0 END AS INTEGER) AS label
+FROM apps
+"""
+
+CREDIT_ONE_HOT_SQL = APPLICATIONS_SQL + """
+, filled AS (SELECT application_id, purpose, sex, housing, risk,
+                    coalesce(saving_accounts, 'no_inf') AS saving_accounts,
+                    coalesce(checking_account, 'no_inf') AS checking_account FROM apps)
+, long AS (
+  SELECT application_id, 'purpose' AS c, 'Purpose' AS prefix, purpose AS v FROM filled
+  UNION ALL SELECT application_id, 'sex', 'Sex', sex FROM filled
+  UNION ALL SELECT application_id, 'housing', 'Housing', housing FROM filled
+  UNION ALL SELECT application_id, 'saving_accounts', 'Savings', saving_accounts FROM filled
+  UNION ALL SELECT application_id, 'risk', 'Risk', risk FROM filled
+  UNION ALL SELECT application_id, 'checking_account', 'Check', checking_account FROM filled)
+, levels AS (
+  SELECT c, prefix, v AS level,
+         row_number() OVER (PARTITION BY c ORDER BY v COLLATE "binary") AS pos
+  FROM (SELECT DISTINCT c, prefix, v FROM long WHERE v IS NOT NULL))
+SELECT l.application_id, lv.prefix || '_' || lv.level AS feature,
+       CAST(coalesce(l.v = lv.level, false) AS INTEGER) AS value
+FROM long AS l JOIN levels AS lv ON l.c = lv.c
+WHERE lv.pos > 1 OR lv.c = 'risk'
+"""
