@@ -34,27 +34,32 @@ def learn_levels(df: DataFrame, columns: Sequence[str], max_levels: int) -> dict
     """Sorted distinct non-NULL values of each column.
 
     Numbers sort by value, text by code point.  A column with more than
-    ``max_levels`` values raises an error naming it; an approximate
-    count guards the exact pass so that a very wide column is refused
-    before its values are gathered.
+    ``max_levels`` values raises an error naming it.  The distinct
+    values stay distributed until their number per column has been
+    checked, so a very wide column is refused before anything is
+    gathered on the driver.
     """
     columns = list(columns)
     if not columns:
         return {}
-    approx = df.agg(*[F.approx_count_distinct(F.col(c), 0.01).alias(f"_{i}")
-                      for i, c in enumerate(columns)]).first()
-    for i, c in enumerate(columns):
-        if approx[f"_{i}"] > max_levels * 1.05 + 1:
-            raise ValueError(f"column {c!r} has about {approx[f'_{i}']} levels, "
-                             f"more than the limit of {max_levels}; bin it or pass it as a number")
     types = {f.name: f.dataType for f in df.schema.fields}
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"),
                  (F.col(c).cast("double") if _is_numeric(types[c])
                   else F.lit(None).cast("double")).alias("x"))
         for c in columns]))).where(F.col("v").isNotNull()).distinct()
+    long = long.persist()
+    try:
+        sizes = {r["c"]: r["n"] for r in long.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for c in columns:
+            if sizes.get(c, 0) > max_levels:
+                raise ValueError(f"column {c!r} has {sizes[c]} levels, more than the limit of "
+                                 f"{max_levels}; bin it or pass it through as a number")
+        rows = long.collect()
+    finally:
+        long.unpersist()
     found: dict[str, list] = {c: [] for c in columns}
-    for row in long.collect():
+    for row in rows:
         found[row["c"]].append((row["x"], row["v"]))
     levels = {}
     for c in columns:

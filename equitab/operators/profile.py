@@ -133,12 +133,27 @@ def privilege_counts(df: DataFrame, protected: str, privileged: str,
     return df.agg(F.array(*aggs).alias("_r")).select(F.inline("_r"))
 
 
+def _distinct_token(c: str, dt: T.DataType) -> Column:
+    """A text token that is equal exactly when the stored values are equal."""
+    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(c).cast("timestamp")).cast("string")
+    return F.col(c).cast("string")
+
+
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values of every column, in one pass."""
-    cols = df.columns
-    wide = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_{i}")
-                    for i, c in enumerate(cols)])
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.col(f"_{i}").cast(T.DoubleType()).alias("approx_distinct"))
-        for i, c in enumerate(cols)])))
+    """Estimated distinct non-NULL values of every column, in one pass.
+
+    The columns are unpivoted into ``(column, token)`` rows and counted
+    with one HyperLogLog++ sketch per column; map-side partial sketches
+    keep the shuffle at one small buffer per column and task.
+    """
+    fields = df.schema.fields
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"),
+                 _distinct_token(f.name, f.dataType).alias("token"))
+        for f in fields])))
+    counts = long.groupBy("column_name").agg(
+        F.approx_count_distinct("token", rsd).cast(T.DoubleType()).alias("approx_distinct"))
+    names = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
+    return names.join(F.broadcast(counts), "column_name", "left").select(
+        "column_name", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"))
