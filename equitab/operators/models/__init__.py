@@ -1,0 +1,21 @@
+"""Binary classifiers used by the audits.
+
+Every model follows one small protocol: ``fit(train, features, label)``
+returns a fitted object whose ``predict(df)`` adds an integer
+``prediction`` column (0 or 1) to any DataFrame that carries the feature
+columns.  Training data never leaves the cluster; only model parameters
+(coefficients, trees, per-class moments, per-bin stump tables, random
+feature weights) are held by the driver.
+"""
+
+from equitab.operators.models.base import Classifier, FittedClassifier
+from equitab.operators.models.linear import LogisticRegressionClassifier
+from equitab.operators.models.trees import DecisionTreeClassifier, RandomForestClassifier
+from equitab.operators.models.naive_bayes import GaussianNaiveBayes
+from equitab.operators.models.boosting import RealAdaBoost
+from equitab.operators.models.kernel import RandomFourierSVM
+from equitab.operators.models.neighbours import NearestNeighbours
+
+__all__ = ["Classifier", "FittedClassifier", "LogisticRegressionClassifier",
+           "DecisionTreeClassifier", "RandomForestClassifier", "GaussianNaiveBayes",
+           "RealAdaBoost", "RandomFourierSVM", "NearestNeighbours"]
