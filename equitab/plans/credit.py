@@ -145,8 +145,8 @@ class PreparedCredit:
     """Model input for the credit audit.
 
     ``rows`` holds one row per kept application with its features as
-    columns, ``label`` (1 = bad risk) and the protected ``age_code`` and
-    ``sex``; ``features`` names the feature columns in order.
+    columns (``age_code`` among them), ``label`` (1 = bad risk) and the
+    protected ``sex``; ``features`` names the feature columns in order.
     ``n_excluded`` counts applications left out for an unknown age group
     or risk.
     """
@@ -178,8 +178,7 @@ def prepare_credit(apps: DataFrame) -> PreparedCredit:
                                 F.lit(0.0)).alias(name) for c, level, name in specs]
     names = NUMERIC_FEATURES + ["age_code"] + [name for _, _, name in specs]
     rows = coded.where(keep).select(
-        "application_id", "applied_at", "age", "sex", "age_code",
-        label.alias("label"), *feature_cols)
+        "application_id", "applied_at", "age", "sex", label.alias("label"), *feature_cols)
     return PreparedCredit(rows=rows, features=names, excluded=coded.where(~keep))
 
 

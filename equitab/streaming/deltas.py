@@ -1,0 +1,87 @@
+"""Group counts kept current under replacement of keyed rows.
+
+Rows are grouped by their key; ``applyInPandasWithState`` remembers, per
+key, the version that currently counts (its order tuple and the groups
+it contributes to).  When a batch brings a newer version, the old
+contributions are emitted with count -1 and the new ones with +1; an
+older or equal version changes nothing.  Each micro-batch sums its
+deltas and writes them to ``<target>/deltas/batch=<id>``; a report is
+the sum of all deltas.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from equitab.streaming.upsert import prefer_rocksdb_state
+
+DELTA_SCHEMA = "cell string, d_n long, d_pos long"
+STATE_SCHEMA = "order_key string, cells array<string>, positives array<boolean>"
+
+
+def make_delta_function(order_key: Callable[[pd.DataFrame], pd.Series],
+                        contributions: Callable[[pd.Series], list[tuple[str, bool]]]):
+    """Build the per-key state function.
+
+    ``order_key`` maps rows to a sortable text key (newest = greatest);
+    ``contributions`` maps the winning row to ``(cell, positive)`` pairs,
+    a cell being any text that names a report group.
+    """
+
+    def update(key, batches, state):
+        best_key, best_row = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = order_key(pdf)
+            i = keys.idxmax()
+            if best_key is None or keys[i] > best_key:
+                best_key, best_row = keys[i], pdf.loc[i]
+        if best_row is None:
+            return
+        old_key, old_cells, old_pos = (None, [], [])
+        if state.exists:
+            old_key, old_cells, old_pos = state.get
+        if old_key is not None and best_key <= old_key:
+            return
+        new = contributions(best_row)
+        cells = [c for c, _ in new]
+        pos = [bool(p) for _, p in new]
+        out_cells = list(old_cells) + cells
+        out_n = [-1] * len(old_cells) + [1] * len(cells)
+        out_pos = [-int(p) for p in old_pos] + [int(p) for p in pos]
+        state.update((best_key, cells, pos))
+        yield pd.DataFrame({"cell": out_cells, "d_n": out_n, "d_pos": out_pos})
+
+    return update
+
+
+def start_delta_counts(stream: DataFrame, keys: Sequence[str], update_fn, target: str,
+                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a stream that writes per-batch sums of count deltas."""
+    prefer_rocksdb_state(stream.sparkSession)
+    deltas = stream.groupBy(*keys).applyInPandasWithState(
+        update_fn, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    out = os.path.join(target, "deltas")
+
+    def write_deltas(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("cell").agg(F.sum("d_n").alias("d_n"), F.sum("d_pos").alias("d_pos"))
+              .write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}")))
+
+    writer = (deltas.writeStream.outputMode("append").foreachBatch(write_deltas)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def cell_totals(spark, target: str) -> DataFrame:
+    """Current counts per cell: the sum of every batch's deltas."""
+    return (spark.read.schema(DELTA_SCHEMA).parquet(os.path.join(target, "deltas"))
+                 .groupBy("cell").agg(F.sum("d_n").alias("n"), F.sum("d_pos").alias("positives")))
