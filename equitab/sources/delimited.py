@@ -21,14 +21,16 @@ NULL_TOKENS = ["", "NA", "N/A", "NaN", "null"]
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
                    null_tokens: Sequence[str] = tuple(NULL_TOKENS), sep: str = ",") -> DataFrame:
-    """Read CSV files with a header into ``schema``'s names and types."""
+    """Read CSV files with a header into ``schema``'s names and types.
+
+    Columns are taken by position; the header line of each file is skipped.
+    """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (spark.read.schema(text_schema)
            .option("header", True).option("sep", sep).option("quote", '"')
            .option("escape", '"').option("mode", "FAILFAST")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("nullValue", None).option("emptyValue", "")
-           .option("enforceSchema", False).csv(path))
+           .option("enforceSchema", True).csv(path))
     tokens = list(null_tokens)
     cleaned = []
     for f in schema.fields:
