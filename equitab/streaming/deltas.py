@@ -1,87 +1,97 @@
 """Group counts kept current under replacement of keyed rows.
 
-Rows are grouped by their key; ``applyInPandasWithState`` remembers, per
-key, the version that currently counts (its order tuple and the groups
-it contributes to).  When a batch brings a newer version, the old
-contributions are emitted with count -1 and the new ones with +1; an
-older or equal version changes nothing.  Each micro-batch sums its
-deltas and writes them to ``<target>/deltas/batch=<id>``; a report is
-the sum of all deltas.
+Each row maps to the report cells it counts in (``cells``: an array of
+``(cell, positive)`` structs built from column expressions).  A streaming
+aggregation keeps, per key, the version with the greatest order tuple in
+the state store and emits, for every key a micro-batch touches, its
+current version.  The micro-batch then looks up the version it replaces
+in the change log of earlier batches (a semi-join on the touched keys),
+writes ``+1`` for the new cells and ``-1`` for the old ones, and appends
+the new versions to the change log.  A late row that loses to the stored
+version re-emits the same version, so its +1 and -1 cancel.
+
+Everything runs in the JVM; outputs are written to folders named by the
+batch id in overwrite mode, and lookups read only earlier batches, so a
+batch replayed after a restart reproduces exactly its own output.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from equitab.operators.dedupe import latest_by_key
 from equitab.streaming.upsert import prefer_rocksdb_state
 
-DELTA_SCHEMA = "cell string, d_n long, d_pos long"
-STATE_SCHEMA = "order_key string, cells array<string>, positives array<boolean>"
+CELLS_TYPE = "array<struct<cell:string,positive:boolean>>"
 
 
-def make_delta_function(order_key: Callable[[pd.DataFrame], pd.Series],
-                        contributions: Callable[[pd.Series], list[tuple[str, bool]]]):
-    """Build the per-key state function.
+def cells_of(*items: Column) -> Column:
+    """Non-NULL ``(cell, positive)`` items as the cells of a row."""
+    return F.filter(F.array(*items), lambda x: x.isNotNull()).cast(CELLS_TYPE)
+
+
+def cell(name: Column, positive: Column, when: Column | None = None) -> Column:
+    item = F.struct(name.alias("cell"), F.coalesce(positive, F.lit(False)).alias("positive"))
+    return item if when is None else F.when(when, item)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-    ``order_key`` maps rows to a sortable text key (newest = greatest);
-    ``contributions`` maps the winning row to ``(cell, positive)`` pairs,
-    a cell being any text that names a report group.
-    """
 
-    def update(key, batches, state):
-        best_key, best_row = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = order_key(pdf)
-            i = keys.idxmax()
-            if best_key is None or keys[i] > best_key:
-                best_key, best_row = keys[i], pdf.loc[i]
-        if best_row is None:
-            return
-        old_key, old_cells, old_pos = (None, [], [])
-        if state.exists:
-            old_key, old_cells, old_pos = state.get
-        if old_key is not None and best_key <= old_key:
-            return
-        new = contributions(best_row)
-        cells = [c for c, _ in new]
-        pos = [bool(p) for _, p in new]
-        out_cells = list(old_cells) + cells
-        out_n = [-1] * len(old_cells) + [1] * len(cells)
-        out_pos = [-int(p) for p in old_pos] + [int(p) for p in pos]
-        state.update((best_key, cells, pos))
-        yield pd.DataFrame({"cell": out_cells, "d_n": out_n, "d_pos": out_pos})
-
-    return update
-
-
-def start_delta_counts(stream: DataFrame, keys: Sequence[str], update_fn, target: str,
-                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start a stream that writes per-batch sums of count deltas."""
-    prefer_rocksdb_state(stream.sparkSession)
-    deltas = stream.groupBy(*keys).applyInPandasWithState(
-        update_fn, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    out = os.path.join(target, "deltas")
-
-    def write_deltas(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("cell").agg(F.sum("d_n").alias("d_n"), F.sum("d_pos").alias("d_pos"))
-              .write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}")))
-
-    writer = (deltas.writeStream.outputMode("append").foreachBatch(write_deltas)
+def _signed(df: DataFrame, sign: int) -> DataFrame:
+    return df.select(F.explode("cells").alias("c")).select(
+        F.col("c.cell").alias("cell"), F.lit(sign).cast("long").alias("d_n"),
+        (F.col("c.positive").cast("long") * F.lit(sign)).alias("d_pos"))
+
+
+def start_delta_counts(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       cells: Column, target: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Start a stream that keeps per-cell counts of each key's current version.
+
+    ``order`` names the columns whose tuple orders versions (newest =
+    greatest); ``cells`` gives the cells a row counts in.
+    """
+    spark = stream.sparkSession
+    prefer_rocksdb_state(spark)
+    keys = list(keys)
+    order = list(order)
+    # max over a struct led by the order columns picks the newest version.
+    current = (stream.select(*keys, F.struct(*order).alias("_order"), cells.alias("cells"))
+               .groupBy(*keys)
+               .agg(F.max(F.struct("_order", "cells")).alias("_v"))
+               .select(*keys, F.col("_v._order").alias("_order"), F.col("_v.cells").alias("cells")))
+    log_dir = os.path.join(target, "versions")
+    delta_dir = os.path.join(target, "deltas")
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch's versions are written first and read back, so the
+        # lookup below works on a plain file scan of this batch.
+        this_dir = os.path.join(log_dir, f"batch={batch_id}")
+        batch.write.mode("overwrite").parquet(this_dir)
+        this = spark.read.parquet(this_dir)
+        changes = _signed(this, 1)
+        earlier = (spark.read.parquet(log_dir).where(F.col("batch") < F.lit(batch_id))
+                   .drop("batch").join(this.select(*keys), keys, "left_semi"))
+        changes = changes.unionByName(_signed(latest_by_key(earlier, keys, ["_order"]), -1))
+        (changes.groupBy("cell").agg(F.sum("d_n").alias("d_n"), F.sum("d_pos").alias("d_pos"))
+                .write.mode("overwrite").parquet(os.path.join(delta_dir, f"batch={batch_id}")))
+
+    writer = (current.writeStream.outputMode("update").foreachBatch(apply_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def cell_totals(spark, target: str) -> DataFrame:
+def cell_totals(spark: SparkSession, target: str) -> DataFrame:
     """Current counts per cell: the sum of every batch's deltas."""
-    return (spark.read.schema(DELTA_SCHEMA).parquet(os.path.join(target, "deltas"))
-                 .groupBy("cell").agg(F.sum("d_n").alias("n"), F.sum("d_pos").alias("positives")))
+    deltas = spark.read.parquet(os.path.join(target, "deltas"))
+    return deltas.groupBy("cell").agg(F.sum("d_n").alias("n"), F.sum("d_pos").alias("positives"))

@@ -12,8 +12,7 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equitab.functions.numeric import percent, ratio, round2
@@ -23,7 +22,8 @@ from equitab.plans.ingest import screening_checks
 from equitab.plans.predictions import PRESET_ATTRIBUTES, subjects
 from equitab.session import new_work_dir
 from equitab.sources.tables import MODEL_PREDICTIONS, SCREENINGS
-from equitab.streaming.deltas import cell_totals, make_delta_function, start_delta_counts
+from equitab.streaming.deltas import (
+    cell, cell_totals, cells_of, path_exists, start_delta_counts)
 from equitab.streaming.upsert import (
     UpsertPaths, await_all, current_table, file_stream, start_upsert)
 
@@ -34,12 +34,6 @@ PREDICTION_KEY = ["model_name", "dataset", "subject_id"]
 PREDICTION_ORDER = ["scored_at", "prediction_id"]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # --- current-table upserts ---------------------------------------------------
 
 def start_screening_upsert(spark: SparkSession, source: str, paths: UpsertPaths,
@@ -84,27 +78,6 @@ def prediction_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- live group rates of the screened cohort ----------------------------------
 
-def _order_text(*cols):
-    return F.concat_ws("|", *[F.format_string("%020d", c) for c in cols])
-
-
-def race_contributions(sep: str = SEP):
-    """Cells a winning screening version counts in: the cohort total and its race.
-
-    Built as a closure over plain values so that it ships to the Python
-    workers without importing this package there.
-    """
-    def contributions(row: pd.Series):
-        if not row["in_cohort"]:
-            return []
-        cells = [("total", False)]
-        race = row["race"]
-        if race is not None and not pd.isna(race):
-            cells.append(("race" + sep + race, bool(row["positive"])))
-        return cells
-    return contributions
-
-
 def start_group_rates(spark: SparkSession, source: str, target: str, checkpoint: str,
                       file_glob: str | None = None, max_files_per_trigger: int | None = None,
                       available_now: bool = True):
@@ -113,12 +86,13 @@ def start_group_rates(spark: SparkSession, source: str, target: str, checkpoint:
     in_cohort = exclusion_predicate(COHORT_EXCLUSIONS)
     for column, lo, hi in COHORT_RANGES:
         in_cohort = in_cohort & range_predicate(column, lo, hi)
-    rows = stream.select(
-        "screening_id", _order_text(F.unix_micros("ingested_at")).alias("_order"),
-        F.coalesce(in_cohort, F.lit(False)).alias("in_cohort"), "race",
-        F.coalesce(F.col("two_year_recid") == 1, F.lit(False)).alias("positive"))
-    fn = make_delta_function(lambda pdf: pdf["_order"], race_contributions())
-    return start_delta_counts(rows, SCREENING_KEY, fn, target, checkpoint, available_now)
+    in_cohort = F.coalesce(in_cohort, F.lit(False))
+    cells = cells_of(
+        cell(F.lit("total"), F.lit(False), in_cohort),
+        cell(F.concat(F.lit("race" + SEP), F.col("race")), F.col("two_year_recid") == 1,
+             in_cohort & F.col("race").isNotNull()))
+    return start_delta_counts(stream, SCREENING_KEY, SCREENING_ORDER, cells, target, checkpoint,
+                              available_now)
 
 
 def group_rates_report(spark: SparkSession, target: str) -> DataFrame:
@@ -148,28 +122,24 @@ def screening_stream_group_rates(spark: SparkSession, data_dir: str) -> DataFram
 
 # --- live disparate impact of model predictions -------------------------------
 
-def attribute_cells(sep: str = SEP):
+def attribute_cells() -> Column:
     """Cells a current prediction counts in, per preset protected attribute.
 
     ``P`` cells mark that a model scored a dataset (so both attributes
     are reported even with empty groups); ``G`` cells count predictions
     with a label per group value, with the adverse ones as positives.
     """
-    attributes = {dataset: [(a.name, a.column) for a in attrs]
-                  for dataset, attrs in PRESET_ATTRIBUTES.items()}
-
-    def contributions(row: pd.Series):
-        out = []
-        label = row["predicted_label"]
-        has_label = label is not None and not pd.isna(label)
-        for name, column in attributes.get(row["dataset"], []):
-            base = sep.join([row["model_name"], row["dataset"], name])
-            out.append(("P" + sep + base, False))
-            grp = row[column]
-            if has_label and grp is not None and not pd.isna(grp):
-                out.append(("G" + sep + base + sep + str(grp), int(label) == 1))
-        return out
-    return contributions
+    items = []
+    has_label = F.col("predicted_label").isNotNull()
+    for dataset, attrs in PRESET_ATTRIBUTES.items():
+        in_dataset = F.col("dataset") == F.lit(dataset)
+        for a in attrs:
+            base = F.concat_ws(SEP, F.col("model_name"), F.col("dataset"), F.lit(a.name))
+            items.append(cell(F.concat(F.lit("P" + SEP), base), F.lit(False), in_dataset))
+            items.append(cell(F.concat(F.lit("G" + SEP), base, F.lit(SEP), F.col(a.column)),
+                              F.col("predicted_label") == 1,
+                              in_dataset & has_label & F.col(a.column).isNotNull()))
+    return cells_of(*items)
 
 
 def start_prediction_di(spark: SparkSession, source: str, data_dir: str, target: str,
@@ -182,11 +152,9 @@ def start_prediction_di(spark: SparkSession, source: str, data_dir: str, target:
     """
     stream = file_stream(spark, source, MODEL_PREDICTIONS, file_glob, max_files_per_trigger)
     subj = subjects(spark, data_dir).select("dataset", "subject_id", "race", "sex", "age_group")
-    rows = stream.join(subj, ["dataset", "subject_id"]).select(
-        *PREDICTION_KEY, _order_text(F.unix_micros("scored_at"), F.col("prediction_id"))
-        .alias("_order"), "predicted_label", "race", "sex", "age_group")
-    fn = make_delta_function(lambda pdf: pdf["_order"], attribute_cells())
-    return start_delta_counts(rows, PREDICTION_KEY, fn, target, checkpoint, available_now)
+    rows = stream.join(subj, ["dataset", "subject_id"])
+    return start_delta_counts(rows, PREDICTION_KEY, PREDICTION_ORDER, attribute_cells(), target,
+                              checkpoint, available_now)
 
 
 def prediction_di_report(spark: SparkSession, target: str) -> DataFrame:

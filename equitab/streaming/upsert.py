@@ -80,9 +80,10 @@ def start_upsert(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
         queries.append(_trigger(q_writer, available_now, interval).start())
     columns = list(stream.columns)
     carried = [c for c in columns if c not in keys]
+    rest = [c for c in carried if c not in order]
+    # max over a struct led by the order columns picks the newest version.
     latest = (valid.groupBy(*keys)
-                   .agg(F.max_by(F.struct(*[F.col(c) for c in carried]),
-                                 F.struct(*[F.col(c) for c in order])).alias("_latest"))
+                   .agg(F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_latest"))
                    .select(*keys, *[F.col("_latest")[c].alias(c) for c in carried])
                    .select(*columns))
     changes = paths.changes
