@@ -57,3 +57,39 @@ class SparkMLFitted(FittedClassifier):
         scored = self.model.transform(assemble(df, self.features))
         return scored.select(*[F.col(quoted(c)) for c in cols],
                              F.col("_prediction").cast("int").alias("prediction"))
+
+
+# Partial sums are added on the driver only up to this many partitions;
+# beyond it a grouped sum reduces them on the cluster first.
+DRIVER_REDUCE_PARTITIONS = 64
+
+
+def partition_sums(df: DataFrame, columns: Sequence[str], task, size: int) -> "np.ndarray":
+    """Sum a fixed-size vector computed per Arrow batch over the whole DataFrame.
+
+    ``task(matrix)`` receives the ``columns`` of one batch as a float
+    matrix and returns a vector of length ``size``.  Each partition emits
+    its non-zero totals; the driver receives at most ``size`` values per
+    partition (or ``size`` values in all, when there are many partitions).
+    """
+    import numpy as np
+    import pandas as pd
+
+    names = list(columns)
+
+    def run(batches):
+        total = np.zeros(size)
+        for pdf in batches:
+            if len(pdf):
+                total += task(pdf[names].to_numpy(dtype=float))
+        nz = np.nonzero(total)[0]
+        yield pd.DataFrame({"k": nz.astype(np.int64), "v": total[nz]})
+
+    safe = df.select(*[F.col(quoted(c)).cast("double").alias(c) for c in names])
+    partial = safe.mapInPandas(run, "k long, v double")
+    if df.rdd.getNumPartitions() > DRIVER_REDUCE_PARTITIONS:
+        partial = partial.groupBy("k").agg(F.sum("v").alias("v"))
+    out = np.zeros(size)
+    for r in partial.collect():
+        out[r["k"]] += r["v"]
+    return out

@@ -47,7 +47,7 @@ def test_logistic_coefficients_match_newton(screening_rows, train_arrays):
                                                FEATURES, "label")
     got = np.array([c for _, c in model.coefficients()])
     want = newton_logistic(X, y)
-    assert np.max(np.abs(got - want)) < 1e-5
+    assert np.max(np.abs(got - want)) < 1e-8
 
 
 def test_gaussian_nb_matches_closed_form(screening_rows, train_arrays):
