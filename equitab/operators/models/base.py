@@ -23,6 +23,9 @@ class FittedClassifier:
         """Model facts worth reporting (sizes, seeds, approximations)."""
         return {}
 
+    def release(self) -> None:
+        """Drop any data the model cached for scoring."""
+
 
 class Classifier:
     """An estimator: ``fit`` trains on rows with feature and label columns."""

@@ -33,6 +33,7 @@ def classify(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
                                       "label", "prediction")
 
 
+
 def logistic_regression_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2 logistic regression (C = 1), every screening scored."""
     return classify(spark, data_dir, LogisticRegressionClassifier(C=1.0))

@@ -23,9 +23,14 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "equitab") -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  app_name: str = "equitab", driver_memory: str = "8g") -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    ``driver_memory`` only takes effect when this call starts the JVM; in
+    local mode the driver's heap is also the executors' heap.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
+    builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
