@@ -77,12 +77,13 @@ def selection_rates(long: DataFrame, by: Sequence[str], prediction: str,
 
 
 def disparate_impact(long: DataFrame, by: Sequence[str], prediction: str,
-                     positive=1) -> DataFrame:
+                     positive=1, extra: Sequence[Column] = ()) -> DataFrame:
     """Per ``by`` + attribute: group sizes, selection rates and their ratio.
 
     A group's rate counts rows with a non-NULL prediction.  The ratio is
     rounded half to even to 2 decimals and is NULL when a group is empty
-    or the privileged rate is 0.
+    or the privileged rate is 0.  ``extra`` aggregates are computed in the
+    same pass.
     """
     has_pred = F.col(prediction).isNotNull()
     is_pos = F.col(prediction) == F.lit(positive)
@@ -92,7 +93,7 @@ def disparate_impact(long: DataFrame, by: Sequence[str], prediction: str,
                .agg(F.count_if(unpriv & has_pred).alias("n_unprivileged"),
                     F.count_if(priv & has_pred).alias("n_privileged"),
                     F.count_if(unpriv & is_pos).alias("_pos_u"),
-                    F.count_if(priv & is_pos).alias("_pos_p")))
+                    F.count_if(priv & is_pos).alias("_pos_p"), *extra))
     return (agg.withColumn("rate_unprivileged", ratio("_pos_u", "n_unprivileged"))
                .withColumn("rate_privileged", ratio("_pos_p", "n_privileged"))
                .withColumn("disparate_impact",
