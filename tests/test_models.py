@@ -183,3 +183,25 @@ def test_accuracy_law(spark, job):
     floor = sum(r["label"] == majority for r in test) / len(test) - 0.01
     assert sum(r["label"] == r["prediction"] for r in test) / len(test) >= floor
     assert math.isfinite(floor)
+
+
+def test_audit_table_on_planted_bias(spark):
+    # A small table made up for the test: group "b" is labelled 1 more often.
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(600):
+        group = "b" if i % 3 == 0 else "a"
+        x = int(rng.integers(0, 10))
+        label = int(x + (4 if group == "b" else 0) + rng.normal(0, 1) > 7)
+        rows.append((i, i * 7, group, x, str(x % 3), "yes" if label else "no"))
+    df = spark.createDataFrame(rows, "idx long, row_id long, grp string, x int, kind string, "
+                                     "outcome string")
+    out = audits.audit_table(df, "row_id", "grp", "a", "b", "outcome", drop_first=True,
+                             encode=True, trees=5, rounds=5).collect()
+    assert [r["model"] for r in sorted(out, key=lambda r: r["model_order"])] == [
+        "logistic_regression", "random_forest", "decision_tree", "knn", "adaboost", "rbf_svm"]
+    for r in out:
+        assert r["attribute"] == "grp" and r["unprivileged"] == "b"
+        assert r["disparate_impact"] is None or r["disparate_impact"] > 1
+    with pytest.raises(audits.AuditInputError, match="is not numeric"):
+        audits.audit_table(df, "row_id", "grp", "a", "b", "outcome", encode=False)
