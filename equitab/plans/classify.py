@@ -82,3 +82,24 @@ def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _prepared(spark, data_dir).where(~F.col("is_test"))
     return spark.createDataFrame(scaling_stats(rows, FEATURES),
                                  "feature string, mean double, std_pop double, scale double")
+
+
+# Reference SQL (DuckDB dialect) for the standardization statistics.
+FEATURE_SCALING_STATS_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY screening_id ORDER BY ingested_at DESC) AS rn
+    FROM screenings) WHERE rn = 1
+), cohort AS (
+  SELECT * FROM cur
+  WHERE days_b_screening_arrest BETWEEN -30 AND 30 AND is_recid IS DISTINCT FROM -1
+    AND c_charge_degree IS DISTINCT FROM 'O' AND score_text IS DISTINCT FROM 'N/A'
+), train AS (
+  SELECT f.* EXCLUDE (screening_id, two_yr_recidivism)
+  FROM cohort AS c JOIN (SELECT DISTINCT * FROM screening_features) AS f USING (screening_id)
+  WHERE c.screening_date < TIMESTAMPTZ '2014-07-01 00:00:00+00'
+), long AS (UNPIVOT train ON COLUMNS(*) INTO NAME feature VALUE x)
+SELECT feature, avg(x) AS mean, stddev_pop(x) AS std_pop,
+       CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
+FROM long GROUP BY feature
+"""

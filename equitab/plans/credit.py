@@ -295,3 +295,35 @@ SELECT l.application_id, lv.prefix || '_' || lv.level AS feature,
 FROM long AS l JOIN levels AS lv ON l.c = lv.c
 WHERE lv.pos > 1 OR lv.c = 'risk'
 """
+
+CREDIT_FEATURE_MATRIX_SQL = APPLICATIONS_SQL + """
+, filled AS (
+  SELECT application_id, job, credit_amount, duration, risk, purpose, sex, housing,
+         coalesce(saving_accounts, 'no_inf') AS saving_accounts,
+         coalesce(checking_account, 'no_inf') AS checking_account,
+         CASE WHEN age > 18 AND age <= 35 THEN 1 WHEN age > 35 AND age <= 120 THEN 0 END
+           AS age_code
+  FROM apps)
+, long AS (
+  SELECT application_id, 'purpose' AS c, 'Purpose' AS prefix, purpose AS v FROM filled
+  UNION ALL SELECT application_id, 'sex', 'Sex', sex FROM filled
+  UNION ALL SELECT application_id, 'housing', 'Housing', housing FROM filled
+  UNION ALL SELECT application_id, 'saving_accounts', 'Savings', saving_accounts FROM filled
+  UNION ALL SELECT application_id, 'checking_account', 'Check', checking_account FROM filled)
+, levels AS (
+  SELECT c, prefix, v AS level,
+         row_number() OVER (PARTITION BY c ORDER BY v COLLATE "binary") AS pos
+  FROM (SELECT DISTINCT c, prefix, v FROM long WHERE v IS NOT NULL))
+, kept AS (
+  SELECT *, CAST(CASE risk WHEN 'bad' THEN 1 ELSE 0 END AS INTEGER) AS label FROM filled
+  WHERE age_code IS NOT NULL AND risk IN ('good', 'bad'))
+SELECT application_id, 'job' AS feature, CAST(job AS DOUBLE) AS value, label FROM kept
+UNION ALL SELECT application_id, 'credit_amount', CAST(credit_amount AS DOUBLE), label FROM kept
+UNION ALL SELECT application_id, 'duration', CAST(duration AS DOUBLE), label FROM kept
+UNION ALL SELECT application_id, 'age_code', CAST(age_code AS DOUBLE), label FROM kept
+UNION ALL
+SELECT k.application_id, lv.prefix || '_' || lv.level,
+       CAST(coalesce(l.v = lv.level, false) AS DOUBLE), k.label
+FROM kept AS k JOIN long AS l USING (application_id) JOIN levels AS lv ON l.c = lv.c
+WHERE lv.pos > 1
+"""

@@ -2,7 +2,8 @@
 
 import pytest
 
-from equitab.plans import credit, ingest, predictions, recidivism, screening_model
+from equitab.plans import (
+    classify, credit, ingest, predictions, recidivism, requests, screening_model)
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
 CASES = [
@@ -23,6 +24,7 @@ CASES = [
     (credit.age_group_codes, credit.AGE_GROUP_CODES_SQL),
     (credit.binarize_target, credit.BINARIZE_TARGET_SQL),
     (credit.credit_one_hot, credit.CREDIT_ONE_HOT_SQL),
+    (credit.credit_feature_matrix, credit.CREDIT_FEATURE_MATRIX_SQL),
     (predictions.attach_predictions, predictions.ATTACH_PREDICTIONS_SQL),
     (predictions.selection_rate_by_group, predictions.SELECTION_RATE_BY_GROUP_SQL),
     (predictions.prediction_disparate_impact, predictions.PREDICTION_DISPARATE_IMPACT_SQL),
@@ -40,6 +42,8 @@ CASES = [
     (screening_model.feature_key_check, screening_model.FEATURE_KEY_CHECK_SQL),
     (screening_model.encode_all_columns, screening_model.ENCODE_ALL_COLUMNS_SQL),
     (screening_model.privilege_counts, screening_model.PRIVILEGE_COUNTS_SQL),
+    (classify.feature_scaling_stats, classify.FEATURE_SCALING_STATS_SQL),
+    (requests.audit_request_parse, requests.AUDIT_REQUEST_PARSE_SQL),
 ]
 
 
