@@ -8,6 +8,8 @@ prediction``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from equitab.plans.screening_model import FEATURES, LABEL, dated_matrix
 
 CLASSIFY_COLUMNS = ["row_id", "is_test", "label", "prediction"]
 
+log = logging.getLogger(__name__)
+
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_matrix(spark, data_dir).select(
@@ -29,6 +33,8 @@ def classify(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
     """Fit ``estimator`` on the training rows and score every row."""
     rows = _prepared(spark, data_dir).persist()
     model = estimator.fit(rows.where(~F.col("is_test")), FEATURES, "label")
+    # Model facts, e.g. whether and how a kernel was approximated.
+    log.info("%s: approximate=%s %s", estimator.name, model.approximate, model.describe())
     return model.predict(rows).select(F.col("screening_id").alias("row_id"), "is_test",
                                       "label", "prediction")
 
