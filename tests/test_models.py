@@ -205,3 +205,11 @@ def test_audit_table_on_planted_bias(spark):
         assert r["disparate_impact"] is None or r["disparate_impact"] > 1
     with pytest.raises(audits.AuditInputError, match="is not numeric"):
         audits.audit_table(df, "row_id", "grp", "a", "b", "outcome", encode=False)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_knn_matches_brute_force_sql(spark, scale):
+    from tests.conftest import assert_same_rows, duck_for
+    folder = data_dir(scale)
+    assert_same_rows(audits.knn_classify(spark, folder), duck_for(folder),
+                     audits.KNN_CLASSIFY_SQL)
