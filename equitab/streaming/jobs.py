@@ -25,7 +25,7 @@ from equitab.sources.tables import MODEL_PREDICTIONS, SCREENINGS
 from equitab.streaming.deltas import (
     cell, cell_totals, cells_of, path_exists, start_delta_counts)
 from equitab.streaming.upsert import (
-    UpsertPaths, await_all, current_table, file_stream, start_upsert)
+    UpsertPaths, await_all, compact, current_table, file_stream, start_upsert)
 
 SEP = "\x1f"  # separates the parts of a report cell name
 SCREENING_KEY = ["screening_id"]
@@ -48,6 +48,11 @@ def current_screenings_table(spark: SparkSession, paths: UpsertPaths) -> DataFra
     return current_table(spark, paths, SCREENINGS, SCREENING_KEY, SCREENING_ORDER)
 
 
+def compact_screenings(spark: SparkSession, paths: UpsertPaths) -> int:
+    """Snapshot the current screenings so reads skip the older batches."""
+    return compact(spark, paths, SCREENINGS, SCREENING_KEY, SCREENING_ORDER)
+
+
 def start_prediction_upsert(spark: SparkSession, source: str, paths: UpsertPaths,
                             file_glob: str | None = None,
                             max_files_per_trigger: int | None = None,

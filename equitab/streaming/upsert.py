@@ -57,6 +57,10 @@ class UpsertPaths:
     def quarantine(self) -> str:
         return os.path.join(self.target, "quarantine")
 
+    @property
+    def snapshots(self) -> str:
+        return os.path.join(self.target, "snapshots")
+
 
 def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(availableNow=True) if available_now or not interval \
@@ -102,8 +106,45 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _latest_snapshot(spark: SparkSession, paths: UpsertPaths) -> int | None:
+    if not _exists(spark, paths.snapshots):
+        return None
+    found = spark.read.parquet(paths.snapshots).select("upto").distinct().collect()
+    return max((r["upto"] for r in found), default=None)
+
+
 def current_table(spark: SparkSession, paths: UpsertPaths, schema: T.StructType,
                   keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The upserted table: the latest change per key over all batches."""
-    log = spark.read.schema(schema).parquet(paths.changes)
-    return latest_by_key(log, keys, order).select(*schema.names)
+    """The upserted table: the latest change per key.
+
+    Reads the newest compacted snapshot (if any) and only the change
+    batches written after it.
+    """
+    names = list(schema.names)
+    log = spark.read.parquet(paths.changes)
+    upto = _latest_snapshot(spark, paths)
+    if upto is not None:
+        snap = spark.read.parquet(paths.snapshots).where(F.col("upto") == F.lit(upto))
+        log = log.where(F.col("batch") > F.lit(upto)).select(*names).unionByName(
+            snap.select(*names))
+    return latest_by_key(log.select(*names), keys, order).select(*names)
+
+
+def compact(spark: SparkSession, paths: UpsertPaths, schema: T.StructType,
+            keys: Sequence[str], order: Sequence[str]) -> int:
+    """Write the latest row per key over all batches so far as a snapshot.
+
+    Later reads start from the snapshot instead of replaying every batch.
+    Returns the last batch id the snapshot covers.  Nothing is deleted;
+    the covered change batches can be removed by the operator afterwards.
+    """
+    upto = spark.read.parquet(paths.changes).agg(F.max("batch")).first()[0]
+    current = current_table(spark, paths, schema, keys, order)
+    current.write.mode("overwrite").parquet(os.path.join(paths.snapshots, f"upto={upto}"))
+    return upto

@@ -97,3 +97,19 @@ def test_quarantine_receives_invalid_rows(spark, tmp_path):
         spark.read.parquet(os.path.join(data_dir("odd"), "screenings.parquet")))
     quarantined = spark.read.parquet(paths.quarantine)
     assert quarantined.count() == invalid.count()
+
+
+def test_compaction_then_more_batches(spark, tmp_path):
+    staged = chunked_copy("screenings", "sf0.01", str(tmp_path), chunks=4)
+    names = sorted(os.listdir(staged))
+    source = str(tmp_path / "source")
+    paths = UpsertPaths(str(tmp_path / "target"), str(tmp_path / "checkpoint"))
+    arrive(staged, source, names[:2])
+    await_all(jobs.start_screening_upsert(spark, source, paths, max_files_per_trigger=1))
+    upto = jobs.compact_screenings(spark, paths)
+    assert upto == 1
+    arrive(staged, source, names[2:])
+    await_all(jobs.start_screening_upsert(spark, source, paths, max_files_per_trigger=1))
+    got = rows_of_spark(jobs.current_screenings_table(spark, paths))
+    want = rows_of_spark(ingest.screening_ingest(spark, data_dir("sf0.01")))
+    assert got == want
