@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from equitab.operators.cohort import group_filter
 from equitab.operators.dedupe import distinct_by_key
 from equitab.operators.encode import (
-    MISSING_TOKEN, bin_right_closed, binarize, fill_missing, indicator_specs,
-    label_codes, learn_levels, one_hot_long)
+    bin_right_closed, binarize, fill_missing, indicator_specs, label_codes, learn_levels,
+    one_hot_long)
 from equitab.operators.profile import GROUP_RATE_COLUMNS, band_shares, group_share_rate, \
     level_shares, top_values
 from equitab.operators.split import assign_test

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitab.functions.numeric import round2
 from equitab.functions.timefmt import utc_date
 from equitab.operators.cohort import current_screenings
 from equitab.operators.dedupe import distinct_by_key, latest_by_key
