@@ -79,8 +79,8 @@ def start_delta_counts(stream: DataFrame, keys: Sequence[str], order: Sequence[s
         batch.write.mode("overwrite").parquet(this_dir)
         this = spark.read.parquet(this_dir)
         changes = _signed(this, 1)
-        earlier = (spark.read.parquet(log_dir).where(F.col("batch") < F.lit(batch_id))
-                   .drop("batch").join(this.select(*keys), keys, "left_semi"))
+        earlier = _versions_before(spark, target, batch_id, keys).join(
+            this.select(*keys), keys, "left_semi")
         changes = changes.unionByName(_signed(latest_by_key(earlier, keys, ["_order"]), -1))
         (changes.groupBy("cell").agg(F.sum("d_n").alias("d_n"), F.sum("d_pos").alias("d_pos"))
                 .write.mode("overwrite").parquet(os.path.join(delta_dir, f"batch={batch_id}")))
@@ -91,7 +91,58 @@ def start_delta_counts(stream: DataFrame, keys: Sequence[str], order: Sequence[s
     return writer.start()
 
 
+def _snapshot_upto(spark: SparkSession, target: str) -> int | None:
+    snaps = os.path.join(target, "snapshots")
+    if not path_exists(spark, snaps):
+        return None
+    found = spark.read.parquet(os.path.join(snaps, "counts")).select("upto").distinct().collect()
+    return max((r["upto"] for r in found), default=None)
+
+
+def _versions_before(spark: SparkSession, target: str, batch_id: int,
+                     keys: Sequence[str]) -> DataFrame:
+    """Versions written by batches before ``batch_id`` (snapshot + later batches)."""
+    log = spark.read.parquet(os.path.join(target, "versions"))
+    upto = _snapshot_upto(spark, target)
+    if upto is None or upto >= batch_id:
+        return log.where(F.col("batch") < F.lit(batch_id)).drop("batch")
+    snap = (spark.read.parquet(os.path.join(target, "snapshots", "versions"))
+            .where(F.col("upto") == F.lit(upto)).drop("upto"))
+    later = log.where((F.col("batch") > F.lit(upto)) & (F.col("batch") < F.lit(batch_id)))
+    return snap.unionByName(later.drop("batch"))
+
+
 def cell_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Current counts per cell: the sum of every batch's deltas."""
+    """Current counts per cell: the sum of every batch's deltas.
+
+    Starts from the newest compacted snapshot when there is one.
+    """
     deltas = spark.read.parquet(os.path.join(target, "deltas"))
-    return deltas.groupBy("cell").agg(F.sum("d_n").alias("n"), F.sum("d_pos").alias("positives"))
+    upto = _snapshot_upto(spark, target)
+    parts = deltas.select("cell", "d_n", "d_pos")
+    if upto is not None:
+        snap = (spark.read.parquet(os.path.join(target, "snapshots", "counts"))
+                .where(F.col("upto") == F.lit(upto)).select("cell", "d_n", "d_pos"))
+        parts = deltas.where(F.col("batch") > F.lit(upto)).select("cell", "d_n", "d_pos") \
+            .unionByName(snap)
+    return parts.groupBy("cell").agg(F.sum("d_n").alias("n"), F.sum("d_pos").alias("positives"))
+
+
+def compact_counts(spark: SparkSession, target: str, keys: Sequence[str]) -> int:
+    """Snapshot the summed deltas and the latest version per key.
+
+    Later reports and per-batch lookups start from the snapshot instead of
+    every earlier batch.  Run it between stream runs; nothing is deleted.
+    Returns the last batch id the snapshot covers.
+    """
+    log = spark.read.parquet(os.path.join(target, "versions"))
+    upto = log.agg(F.max("batch")).first()[0]
+    versions = latest_by_key(_versions_before(spark, target, upto + 1, keys), list(keys),
+                             ["_order"])
+    totals = cell_totals(spark, target).select("cell", F.col("n").alias("d_n"),
+                                                F.col("positives").alias("d_pos"))
+    snaps = os.path.join(target, "snapshots")
+    versions.write.mode("overwrite").parquet(os.path.join(snaps, "versions", f"upto={upto}"))
+    # The counts snapshot is written last: its presence marks a complete snapshot.
+    totals.write.mode("overwrite").parquet(os.path.join(snaps, "counts", f"upto={upto}"))
+    return upto

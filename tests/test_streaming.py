@@ -113,3 +113,21 @@ def test_compaction_then_more_batches(spark, tmp_path):
     got = rows_of_spark(jobs.current_screenings_table(spark, paths))
     want = rows_of_spark(ingest.screening_ingest(spark, data_dir("sf0.01")))
     assert got == want
+
+
+def test_live_counts_compaction(spark, tmp_path):
+    from equitab.streaming.deltas import compact_counts
+    staged = chunked_copy("screenings", "sf0.01", str(tmp_path), chunks=4)
+    names = sorted(os.listdir(staged))
+    source = str(tmp_path / "source")
+    target, checkpoint = str(tmp_path / "counts"), str(tmp_path / "checkpoint")
+    arrive(staged, source, names[:2])
+    jobs.start_group_rates(spark, source, target, checkpoint,
+                           max_files_per_trigger=1).awaitTermination()
+    assert compact_counts(spark, target, jobs.SCREENING_KEY) == 1
+    arrive(staged, source, names[2:])
+    jobs.start_group_rates(spark, source, target, checkpoint,
+                           max_files_per_trigger=1).awaitTermination()
+    got = rows_of_spark(jobs.group_rates_report(spark, target))
+    want = rows_of_spark(recidivism.recidivism_by_race(spark, data_dir("sf0.01")))
+    assert got == want
