@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equitab.llm.tables import stored
+from equitab.llm.tables import if_small, stored
 
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 #: Runs of a level that are merged into one of the next level.
@@ -78,6 +78,7 @@ def dedup_lines(docs: DataFrame, least_chars: int = 40, least_docs: int = 5, bat
     text = F.col("text").cast("string")
     lines = docs.select(number.alias("doc_id"), text.alias("text")).mapInArrow(keys, "doc_id long, key binary")
     common = lines.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs).select("key")
+    common, _ = if_small(stored(common, "common-lines"))
     repeats = stored(lines.join(common, "key"), "repeated-lines")
 
     edges = repeats.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)

@@ -191,6 +191,7 @@ def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90) -> DataFra
 
     measured = stored(docs.mapInArrow(over_sets(measure), "doc_id long, n_shingles long, digest binary"), "shingle-sets")
     equal = measured.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    equal = stored(equal, "first-of-equal")  # so that Spark can split the join at a set that very many documents have
     sizes = {r.n_shingles: r["count"] for r in measured.where("n_shingles > 0").groupBy("n_shingles").count().collect()}
     bands = make_bands(sizes, percent)
     entries = sum(sizes[s] * next(b.segments for b in reversed(bands) if b.low <= s) for s in sizes)

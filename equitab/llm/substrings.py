@@ -145,7 +145,7 @@ def remove_repeated_passages(docs: DataFrame, n: int = 20) -> DataFrame:
     blocks = int(min(size // BLOCK_BYTES, MANY_BLOCKS + size // (32 * BLOCK_BYTES))) + 1
     owners = int(size // OWNER_BYTES) + 1
     edges = docs.approxQuantile("_at", [i / blocks for i in range(1, blocks)], 0.2 / blocks) if blocks > 1 else []
-    splits = [-float("inf"), *sorted(set(edges)), float("inf")]
+    splits = [-float("inf"), *(sorted(set(edges)) or [0.0]), float("inf")]  # it takes three at least
     dealt = Bucketizer(splits=splits, inputCol="_at", outputCol="_block").transform(docs)
     dealt = dealt.select("doc_id", "text", F.col("_block").cast("int").alias("block"))
 
