@@ -26,6 +26,8 @@ from equitab.llm.words import WordHasher, mix, pieces, windows
 BAND_RATIO = 1.3
 #: What two unrelated sets that meet cost, in index entries; high enough that such pairs stay rare and don't join groups.
 MEETING_COST = 100
+#: Least hashes of a set that are kept as a sample of it.
+SAMPLE = 48
 #: Bytes of index entries behind one owner.
 OWNER_BYTES = 16 << 20
 
@@ -53,12 +55,18 @@ def shingle_sets(texts: pa.Array, k: int, hasher: WordHasher) -> tuple[np.ndarra
 
 @dataclass(frozen=True)
 class Band:
-    """Sets of low to high shingles; the first ``loose`` of its segments also index neighbours."""
+    """Sets of low to high shingles.
+
+    The first ``loose`` of its segments also index neighbours. With ``spare`` segments more
+    than needed, as many of a set's empty segments, its last ones, aren't indexed: of the
+    segments that two sets agree on, the first one stays in both.
+    """
 
     low: int
     high: int
     segments: int
     loose: int
+    spare: int
 
 
 def make_bands(sizes: dict[int, int], percent: int) -> list[Band]:
@@ -74,15 +82,19 @@ def make_bands(sizes: dict[int, int], percent: int) -> list[Band]:
         differ = 2 * high * (100 - percent) // (100 + percent)
         n = sum(c for s, c in sizes.items() if low * percent // 100 <= s <= high)
 
-        def cost(loose: int) -> float:
+        def cost(plan: tuple[int, int]) -> float:
             """Index entries, and pairs that meet only because a segment has nothing of either."""
-            segments = differ + 1 - loose
+            loose, spare = plan
+            segments = differ + 1 - loose + spare
             inside = low / segments
-            empty = np.exp(-2 * inside)
-            return n * (segments + loose * inside) + MEETING_COST * n * n / 2 * (empty * (segments - loose) + (1 + 2 * inside + inside**2) * empty * loose)
-
-        loose = min(range((differ + 1) // 2 + 1), key=cost)
-        bands.append(Band(low, high, differ + 1 - loose, loose))
+            empty = np.exp(-inside)
+            over = min(1.0, segments * empty / (spare + 1)) ** (spare + 1)  # about the share of sets with more empty segments than are spared
+            meet = over**2 * empty**2 * (segments - loose) + (1 + inside) ** 2 * empty**2 * loose
+            return n * (segments + loose * inside) + MEETING_COST * n * n / 2 * meet
+
+        plans = [(loose, 0) for loose in range((differ + 1) // 2 + 1)] + [(0, differ * share // 100 + 1) for share in (0, 2, 5, 10, 20)]
+        loose, spare = min(plans, key=cost)
+        bands.append(Band(low, high, differ + 1 - loose + spare if differ else 1, loose, spare if differ else 0))
         low = high + 1
     return bands
 
@@ -93,7 +105,7 @@ def index_keys(sets: np.ndarray, first: np.ndarray, bands: list[Band], percent:
     A set is indexed in its own band, and in the next where sets of that band can be similar to it.
     """
     lows = np.array([b.low for b in bands])
-    segments, loose = np.array([b.segments for b in bands]), np.array([b.loose for b in bands])
+    segments, loose, spare = (np.array([getattr(b, c) for b in bands]) for c in ("segments", "loose", "spare"))
     sizes = np.diff(first)
     own = np.searchsorted(lows, sizes, "right") - 1
     spread = mix(sets ^ np.uint64(0xA5A5A5A5))
@@ -116,8 +128,13 @@ def index_keys(sets: np.ndarray, first: np.ndarray, bands: list[Band], percent:
         np.add.at(total, cell, tokens)
         place = np.arange(at[-1]) - np.repeat(at[:-1], segments[b])
         salt = mix((np.repeat(b, segments[b]).astype(np.uint64) << np.uint64(40)) + place.astype(np.uint64))
-        keys.append(mix(total ^ salt))
-        owners.append(np.repeat(which, segments[b]))
+        empty = np.flatnonzero(np.bincount(cell, minlength=at[-1]) == 0)
+        ends = np.searchsorted(empty, at[1:])
+        of = np.searchsorted(at, empty, "right") - 1
+        kept = np.ones(at[-1], bool)
+        kept[empty[np.arange(len(empty)) >= ends[of] - spare[b][of]]] = False
+        keys.append(mix(total ^ salt)[kept])
+        owners.append(np.repeat(which, segments[b])[kept])
         near = segment < loose[b][number]
         keys.append(mix((total[cell[near]] - tokens[near]) ^ salt[cell[near]]))
         owners.append(which[number[near]])
@@ -125,17 +142,44 @@ def index_keys(sets: np.ndarray, first: np.ndarray, bands: list[Band], percent:
 
 
 def stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with their least id as (keys, least), and distinct pairs of a least id and another id of its key."""
-    order = np.lexsort((ids, keys))
+    """Distinct keys with their least id as (keys, least), and distinct pairs of ids that meet at a key.
+
+    Each id meets the key's least one and, in an order of the key's own, the id after it,
+    so that similar sets of a large group meet each other at one key or another.
+    """
+    order = np.lexsort((mix(ids.astype(np.uint64) ^ keys), keys))
     keys, ids = keys[order], ids[order]
     new = np.ones(len(keys), bool)
     new[1:] = keys[1:] != keys[:-1]
-    least = ids[new]
-    pairs = np.stack([np.repeat(least, np.diff(np.append(np.flatnonzero(new), len(keys)))), ids], axis=1)
-    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    starts = np.flatnonzero(new)
+    least = np.minimum.reduceat(ids, starts) if len(ids) else ids
+    pairs = np.concatenate([np.stack([np.repeat(least, np.diff(np.append(starts, len(keys)))), ids], axis=1),
+                            np.stack([ids[:-1], ids[1:]], axis=1)[~new[1:]]])
+    pairs = np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1)
     return keys[new], least, np.unique(pairs, axis=0) if len(pairs) else pairs
 
 
+def _plausible(percent: int):
+    """Keep pairs whose samples don't rule out that the sets are similar enough, by five standard deviations."""
+    share = percent / 100
+    least = share - 5 * (share * (1 - share) / SAMPLE) ** 0.5
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for x, y in zip(batch.column("sample_a").to_pylist(), batch.column("sample_b").to_pylist()):
+                x, y = set(memoryview(x).cast("I")), set(memoryview(y).cast("I"))
+                both, either = x & y, x | y
+                if len(either) > SAMPLE:  # the least hashes of the union are a sample of it
+                    edge = sorted(either)[SAMPLE - 1]
+                    kept.append(sum(h <= edge for h in both) >= least * SAMPLE)
+                else:
+                    kept.append(len(both) >= least * len(either))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    return run
+
+
 def _compare(percent: int):
     def run(group: pa.Table) -> pa.Table:
         """Links between the members of two blocks, as few as connect them."""
@@ -170,9 +214,9 @@ def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90) -> DataFra
     component_id is the least doc_id reachable by links. Texts that are null or have no
     words link with nothing, nor do rows without a doc_id. Other columns are ignored.
 
-    Equal sets are compared once. Every pair that can link meets at an index entry; the
-    entries' least members join such documents into groups, and within a group all pairs are
-    compared, in blocks.
+    Equal sets are compared once. Every pair that can link agrees on an index entry. Documents
+    that meet there join a group unless samples of their sets show them to be far apart, and
+    within a group all pairs are compared, in blocks.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
@@ -187,14 +231,16 @@ def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90) -> DataFra
 
     def measure(part: pa.RecordBatch, sets: np.ndarray, first: np.ndarray) -> Iterator[pa.RecordBatch]:
         digests = [hashlib.blake2b(sets[a:b].tobytes(), digest_size=16).digest() if b > a else None for a, b in zip(first, first[1:])]
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first)), pa.array(digests, pa.binary())], ["doc_id", "n_shingles", "digest"])
+        samples = [(sets[a : min(b, a + SAMPLE)] >> np.uint64(32)).astype(np.uint32).tobytes() for a, b in zip(first, first[1:])]
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first)), pa.array(digests, pa.binary()), pa.array(samples, pa.binary())],
+                                         ["doc_id", "n_shingles", "digest", "sample"])
 
-    measured = stored(docs.mapInArrow(over_sets(measure), "doc_id long, n_shingles long, digest binary"), "shingle-sets")
+    measured = stored(docs.mapInArrow(over_sets(measure), "doc_id long, n_shingles long, digest binary, sample binary"), "shingle-sets")
     equal = measured.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     equal = stored(equal, "first-of-equal")  # so that Spark can split the join at a set that very many documents have
     sizes = {r.n_shingles: r["count"] for r in measured.where("n_shingles > 0").groupBy("n_shingles").count().collect()}
     bands = make_bands(sizes, percent)
-    entries = sum(sizes[s] * next(b.segments for b in reversed(bands) if b.low <= s) for s in sizes)
+    entries = sum(n * (b.segments + s * b.loose // b.segments) for s, n in sizes.items() for b in [bands[np.searchsorted([x.low for x in bands], s, "right") - 1]])
     owners = 16 * entries // OWNER_BYTES + 1
 
     def index(part: pa.RecordBatch, sets: np.ndarray, first: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -221,7 +267,12 @@ def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90) -> DataFra
     met = stored(met.distinct(), "met")
     for end in ("a", "b"):
         met = met.join(first_ids.select(F.col("doc_id").alias(end), F.col("first_id").alias(f"first_{end}")), end)
-    groups = stored(components(met.select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))), "shingle-groups")
+    met = met.where("first_a != first_b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b")).distinct()
+    samples = measured.where("n_shingles > 0").select("doc_id", "sample").dropDuplicates(["doc_id"])
+    for end in ("a", "b"):
+        met = met.join(samples.select(F.col("doc_id").alias(end), F.col("sample").alias(f"sample_{end}")), end)
+    plausible = met.select("a", "b", "sample_a", "sample_b").mapInArrow(_plausible(percent), "a long, b long")
+    groups = stored(components(plausible), "shingle-groups")
 
     def keep(part: pa.RecordBatch, sets: np.ndarray, first: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([sets[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())], ["id", "shingles"])
