@@ -29,6 +29,15 @@ def percent(num, den) -> Column:
                                _col(den).cast("double"))) / F.lit(100.0)
 
 
+def share2(num, den) -> Column:
+    """``num / den`` rounded half to even to 2 decimals; NULL on 0.
+
+    The exact ratio decides: 23 of 40 is a tie and gives 0.58.
+    """
+    return F.rint(F.try_divide(_col(num).cast("double") * F.lit(100.0),
+                               _col(den).cast("double"))) / F.lit(100.0)
+
+
 def round2(x) -> Column:
     """A double rounded half to even to 2 decimals."""
     return F.rint(_col(x) * F.lit(100.0)) / F.lit(100.0)

@@ -30,11 +30,11 @@ def _is_numeric(dt: T.DataType) -> bool:
     return isinstance(dt, T.NumericType)
 
 
-def learn_levels(df: DataFrame, columns: Sequence[str], max_levels: int) -> dict[str, list]:
+def learn_levels(df: DataFrame, columns: Sequence[str], max_levels: int | None = None) -> dict[str, list]:
     """Sorted distinct non-NULL values of each column.
 
     Numbers sort by value, text by code point.  A column with more than
-    ``max_levels`` values raises an error naming it.  The distinct
+    ``max_levels`` values, if given, raises an error naming it.  The distinct
     values stay distributed until their number per column has been
     checked, so a very wide column is refused before anything is
     gathered on the driver.
@@ -52,7 +52,7 @@ def learn_levels(df: DataFrame, columns: Sequence[str], max_levels: int) -> dict
     try:
         sizes = {r["c"]: r["n"] for r in long.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
         for c in columns:
-            if sizes.get(c, 0) > max_levels:
+            if max_levels is not None and sizes.get(c, 0) > max_levels:
                 raise ValueError(f"column {c!r} has {sizes[c]} levels, more than the limit of "
                                  f"{max_levels}; bin it or pass it through as a number")
         rows = long.collect()
@@ -63,7 +63,7 @@ def learn_levels(df: DataFrame, columns: Sequence[str], max_levels: int) -> dict
         found[row["c"]].append((row["x"], row["v"]))
     levels = {}
     for c in columns:
-        if len(found[c]) > max_levels:
+        if max_levels is not None and len(found[c]) > max_levels:
             raise ValueError(f"column {c!r} has {len(found[c])} levels, "
                              f"more than the limit of {max_levels}")
         if _is_numeric(types[c]):

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equitab.functions.numeric import ratio, round2
+from equitab.functions.numeric import ratio, round2, share2
 
 
 @dataclass(frozen=True)
@@ -111,4 +111,4 @@ def accuracy_counts(df: DataFrame, by: Sequence[str], label: str, prediction: st
     return (df.groupBy(*by)
               .agg(F.count_if(known).alias("n"),
                    F.count_if(known & (F.col(label) == F.col(prediction))).alias("correct"))
-              .withColumn("accuracy", round2(ratio("correct", "n"))))
+              .withColumn("accuracy", share2("correct", "n")))

@@ -143,17 +143,12 @@ def _distinct_token(c: str, dt: T.DataType) -> Column:
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-NULL values of every column, in one pass.
 
-    The columns are unpivoted into ``(column, token)`` rows and counted
-    with one HyperLogLog++ sketch per column; map-side partial sketches
-    keep the shuffle at one small buffer per column and task.
+    One aggregation holds a HyperLogLog++ sketch per column; map-side
+    partial sketches keep the shuffle at one row per task.
     """
     fields = df.schema.fields
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"),
-                 _distinct_token(f.name, f.dataType).alias("token"))
-        for f in fields])))
-    counts = long.groupBy("column_name").agg(
-        F.approx_count_distinct("token", rsd).cast(T.DoubleType()).alias("approx_distinct"))
-    names = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
-    return names.join(F.broadcast(counts), "column_name", "left").select(
-        "column_name", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"))
+    counts = df.agg(*[F.approx_count_distinct(_distinct_token(f.name, f.dataType), rsd)
+                      .cast(T.DoubleType()).alias(f"c{i}") for i, f in enumerate(fields)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f"c{i}").alias("approx_distinct"))
+        for i, f in enumerate(fields)])))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equitab.operators.cohort import group_filter
@@ -51,8 +51,6 @@ ONE_HOT_PREFIXES = {
 # Numeric columns that enter the credit model as they are.
 NUMERIC_FEATURES = ["job", "credit_amount", "duration"]
 
-MAX_LEVELS = 64
-
 
 def applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per application_id (repeated rows are exact copies)."""
@@ -130,7 +128,7 @@ def binarize_target(spark: SparkSession, data_dir: str, target: str = "risk",
 
 
 def credit_indicator_specs(filled: DataFrame):
-    levels = learn_levels(filled, list(ONE_HOT_PREFIXES), MAX_LEVELS)
+    levels = learn_levels(filled, list(ONE_HOT_PREFIXES))
     return indicator_specs(levels, ONE_HOT_PREFIXES, keep_first=["risk"])
 
 
@@ -140,6 +138,11 @@ def credit_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_hot_long(filled, "application_id", credit_indicator_specs(filled))
 
 
+def prepared() -> Column:
+    """Whether an application enters the model: age group and risk are known."""
+    return F.coalesce(age_group().isNotNull() & F.col("risk").isin("good", "bad"), F.lit(False))
+
+
 @dataclass
 class PreparedCredit:
     """Model input for the credit audit.
@@ -170,7 +173,7 @@ def prepare_credit(apps: DataFrame) -> PreparedCredit:
     filled = fill_missing(apps, FILLED_COLUMNS)
     specs = [s for s in credit_indicator_specs(filled) if s[0] != "risk"]
     coded = filled.withColumn("age_code", label_codes(age_group(), AGE_BIN_LABELS))
-    keep = F.col("age_code").isNotNull() & F.col("risk").isin("good", "bad")
+    keep = prepared()
     label = F.when(F.col("risk") == "bad", 1).otherwise(0).cast("int")
     feature_cols = [F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]
     feature_cols.append(F.col("age_code").cast("double").alias("age_code"))
@@ -194,7 +197,7 @@ def credit_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible 75/25 split of the kept applications, seed 42."""
-    kept = prepare_credit(applications(spark, data_dir)).rows.select("application_id")
+    kept = applications(spark, data_dir).where(prepared()).select("application_id")
     return assign_test(kept, "application_id", 0.25, 42).select("application_id", "is_test")
 
 

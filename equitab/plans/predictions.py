@@ -145,8 +145,8 @@ RACE_ONLY = {None: [PRESET_ATTRIBUTES[SCREENINGS][0]]}
 
 def prediction_di_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily race disparate impact of every screening prediction, per model."""
-    preds = distinct_predictions(predictions(spark, data_dir)).where(
-        F.col("dataset") == SCREENINGS).select("model_name", "subject_id", "predicted_label",
+    preds = distinct_predictions(predictions(spark, data_dir).where(
+        F.col("dataset") == SCREENINGS)).select("model_name", "subject_id", "predicted_label",
                                                utc_date("scored_at").alias("day"))
     race = current_screenings(read_table(spark, data_dir, "screenings"),
                               ["screening_id", "race"]).withColumnRenamed(

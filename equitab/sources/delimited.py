@@ -20,15 +20,18 @@ NULL_TOKENS = ["", "NA", "N/A", "NaN", "null"]
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
-                   null_tokens: Sequence[str] = tuple(NULL_TOKENS), sep: str = ",") -> DataFrame:
+                   null_tokens: Sequence[str] = tuple(NULL_TOKENS), sep: str = ",",
+                   multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header into ``schema``'s names and types.
 
     Columns are taken by position; the header line of each file is skipped.
+    Quoted values can hold line breaks; with ``multi_line`` False they can't, and
+    Spark can read a large file in several splits.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (spark.read.schema(text_schema)
            .option("header", True).option("sep", sep).option("quote", '"')
-           .option("escape", '"').option("mode", "FAILFAST")
+           .option("escape", '"').option("multiLine", multi_line).option("mode", "FAILFAST")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("enforceSchema", True).csv(path))
     tokens = list(null_tokens)

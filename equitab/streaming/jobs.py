@@ -34,6 +34,11 @@ PREDICTION_KEY = ["model_name", "dataset", "subject_id"]
 PREDICTION_ORDER = ["scored_at", "prediction_id"]
 
 
+def table_files(data_dir: str, table: str) -> str:
+    """A stream source for a stored table, be it one file or a folder of part files."""
+    return os.path.join(data_dir, f"{table}.parquet*")
+
+
 # --- current-table upserts ---------------------------------------------------
 
 def start_screening_upsert(spark: SparkSession, source: str, paths: UpsertPaths,
@@ -69,7 +74,7 @@ def screening_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the screenings table into the current-screenings table."""
     work = new_work_dir(spark, "screening_stream_ingest")
     paths = UpsertPaths(os.path.join(work, "table"), os.path.join(work, "checkpoint"))
-    await_all(start_screening_upsert(spark, data_dir, paths, "screenings.parquet"))
+    await_all(start_screening_upsert(spark, table_files(data_dir, "screenings"), paths))
     return current_screenings_table(spark, paths)
 
 
@@ -77,7 +82,7 @@ def prediction_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream stored predictions into the current-predictions table."""
     work = new_work_dir(spark, "prediction_stream_ingest")
     paths = UpsertPaths(os.path.join(work, "table"), os.path.join(work, "checkpoint"))
-    await_all(start_prediction_upsert(spark, data_dir, paths, "model_predictions.parquet"))
+    await_all(start_prediction_upsert(spark, table_files(data_dir, "model_predictions"), paths))
     return current_predictions_table(spark, paths)
 
 
@@ -120,8 +125,8 @@ def screening_stream_group_rates(spark: SparkSession, data_dir: str) -> DataFram
     """Race shares and reoffence rates maintained over a screenings stream."""
     work = new_work_dir(spark, "screening_stream_group_rates")
     target = os.path.join(work, "counts")
-    start_group_rates(spark, data_dir, target, os.path.join(work, "checkpoint"),
-                      "screenings.parquet").awaitTermination()
+    start_group_rates(spark, table_files(data_dir, "screenings"), target,
+                      os.path.join(work, "checkpoint")).awaitTermination()
     return group_rates_report(spark, target)
 
 
@@ -203,6 +208,6 @@ def prediction_stream_di(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disparate impact maintained over a stream of stored predictions."""
     work = new_work_dir(spark, "prediction_stream_di")
     target = os.path.join(work, "counts")
-    start_prediction_di(spark, data_dir, data_dir, target, os.path.join(work, "checkpoint"),
-                        "model_predictions.parquet").awaitTermination()
+    start_prediction_di(spark, table_files(data_dir, "model_predictions"), data_dir, target,
+                        os.path.join(work, "checkpoint")).awaitTermination()
     return prediction_di_report(spark, target)
