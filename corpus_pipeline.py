@@ -35,7 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, keep the one with the least doc_id."""
-    groups = shingles.similar_documents(docs, k=5, percent=80)
+    groups = shingles.similar_documents(docs, k=5, percent=80, sift=True)
     return _without(docs, groups.where("component_id < doc_id"))
 
 

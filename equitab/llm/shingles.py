@@ -206,7 +206,7 @@ def _compare(percent: int):
     return run
 
 
-def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90) -> DataFrame:
+def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90, sift: bool = False) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
     Texts are compared by their distinct runs of k words, with A to Z in lower case.
@@ -215,8 +215,11 @@ def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90) -> DataFra
     words link with nothing, nor do rows without a doc_id. Other columns are ignored.
 
     Equal sets are compared once. Every pair that can link agrees on an index entry. Documents
-    that meet there join a group unless samples of their sets show them to be far apart, and
-    within a group all pairs are compared, in blocks.
+    that meet there join a group, and within a group all pairs are compared, in blocks.
+
+    At low ``percent`` chance meetings can chain most documents into one group. ``sift`` then
+    leaves out meetings of documents whose samples show them to be far apart. That can lose
+    a link between two documents that met only through such a third one.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
@@ -231,7 +234,7 @@ def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90) -> DataFra
 
     def measure(part: pa.RecordBatch, sets: np.ndarray, first: np.ndarray) -> Iterator[pa.RecordBatch]:
         digests = [hashlib.blake2b(sets[a:b].tobytes(), digest_size=16).digest() if b > a else None for a, b in zip(first, first[1:])]
-        samples = [(sets[a : min(b, a + SAMPLE)] >> np.uint64(32)).astype(np.uint32).tobytes() for a, b in zip(first, first[1:])]
+        samples = [(sets[a : min(b, a + SAMPLE)] >> np.uint64(32)).astype(np.uint32).tobytes() if sift else None for a, b in zip(first, first[1:])]
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first)), pa.array(digests, pa.binary()), pa.array(samples, pa.binary())],
                                          ["doc_id", "n_shingles", "digest", "sample"])
 
@@ -268,11 +271,12 @@ def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90) -> DataFra
     for end in ("a", "b"):
         met = met.join(first_ids.select(F.col("doc_id").alias(end), F.col("first_id").alias(f"first_{end}")), end)
     met = met.where("first_a != first_b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b")).distinct()
-    samples = measured.where("n_shingles > 0").select("doc_id", "sample").dropDuplicates(["doc_id"])
-    for end in ("a", "b"):
-        met = met.join(samples.select(F.col("doc_id").alias(end), F.col("sample").alias(f"sample_{end}")), end)
-    plausible = met.select("a", "b", "sample_a", "sample_b").mapInArrow(_plausible(percent), "a long, b long")
-    groups = stored(components(plausible), "shingle-groups")
+    if sift:
+        samples = measured.where("n_shingles > 0").select("doc_id", "sample").dropDuplicates(["doc_id"])
+        for end in ("a", "b"):
+            met = met.join(samples.select(F.col("doc_id").alias(end), F.col("sample").alias(f"sample_{end}")), end)
+        met = met.select("a", "b", "sample_a", "sample_b").mapInArrow(_plausible(percent), "a long, b long")
+    groups = stored(components(met), "shingle-groups")
 
     def keep(part: pa.RecordBatch, sets: np.ndarray, first: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([sets[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())], ["id", "shingles"])

@@ -47,10 +47,10 @@ def test_repeated_passages_are_removed(docs):
     assert got == want and any(n for _, n, _ in want.values())
 
 
-@pytest.mark.parametrize("k, percent", [(3, 90), (5, 80), (1, 50)])
-def test_similar_documents(docs, k, percent):
+@pytest.mark.parametrize("k, percent, sift", [(3, 90, False), (5, 80, False), (5, 80, True), (1, 50, False)])
+def test_similar_documents(docs, k, percent, sift):
     frame, texts = docs
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingles.similar_documents(frame, k, percent).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingles.similar_documents(frame, k, percent, sift).collect()}
     sets, root = {}, {i: i for i in texts}
     for i, text in texts.items():
         words = re.findall("[^\x20\x09-\x0d]+", text.translate(CAPITALS))
