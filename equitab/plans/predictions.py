@@ -51,21 +51,28 @@ def distinct_predictions(preds: DataFrame) -> DataFrame:
     return distinct_by_key(preds, ["prediction_id"])
 
 
-def subjects(spark: SparkSession, data_dir: str, with_agency: bool = False) -> DataFrame:
-    """One row per (dataset, subject_id) with label and protected attributes."""
-    cols = ["screening_id", "race", "sex", "two_year_recid"] + (["agency_id"] if with_agency else [])
+def subjects(spark: SparkSession, data_dir: str, with_agency: bool = False,
+             with_person: bool = False) -> DataFrame:
+    """One row per (dataset, subject_id) with label and protected attributes.
+
+    ``with_person`` adds person_id; each credit application counts as a person.
+    """
+    cols = ["screening_id", "race", "sex", "two_year_recid"] + (
+        ["agency_id"] if with_agency else []) + (["person_id"] if with_person else [])
     scr = current_screenings(read_table(spark, data_dir, "screenings"), cols).select(
         F.lit(SCREENINGS).alias("dataset"), F.col("screening_id").alias("subject_id"),
         F.col("two_year_recid").alias("label"), "race", "sex",
         F.lit(None).cast("string").alias("age_group"),
-        *([F.col("agency_id")] if with_agency else []))
+        *([F.col("agency_id")] if with_agency else []),
+        *([F.col("person_id")] if with_person else []))
     credit_label = (F.when(F.col("risk") == "bad", 1).when(F.col("risk") == "good", 0)
                     .cast("int"))
     cre = applications(spark, data_dir).select(
         F.lit(CREDIT).alias("dataset"), F.col("application_id").alias("subject_id"),
         credit_label.alias("label"), F.lit(None).cast("string").alias("race"), "sex",
         age_group().alias("age_group"),
-        *([F.lit(None).cast("long").alias("agency_id")] if with_agency else []))
+        *([F.lit(None).cast("long").alias("agency_id")] if with_agency else []),
+        *([F.col("application_id").alias("person_id")] if with_person else []))
     return scr.unionByName(cre)
 
 
