@@ -3,7 +3,8 @@
 Each pass gives every vector a long random hash (the signs of its projections on
 random directions), sorts by it, and compares each vector with its neighbours in
 that order. Vectors at a small angle agree on most signs, so some pass puts them
-close together. Links of all passes together make the components, within which
+close together. The more vectors a label has, the more signs must agree for that,
+and the more passes are made. Links of all passes together make the components, within which
 every pair is then compared, so that link counts are complete however large a
 group is.
 """
@@ -11,20 +12,36 @@ group is.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equitab.llm.components import block_pairs, components
-from equitab.llm.tables import stored
+from equitab.llm.components import block_pairs, components, spanning_links
+from equitab.llm.tables import if_small, stored
 
 #: Bits of a pass's hash.
 BITS = 63
 #: Vectors compared at once in a pass.
 BLOCK = 1024
+#: Share of the pairs right at the least cosine that all passes may miss, among evenly spread vectors.
+MISSED = 0.001
+
+
+def passes_needed(largest: int, least_cosine: float, window: int) -> int:
+    """Passes for a label of so many vectors; a single one compares all of them if they fit the window.
+
+    A pass brings two vectors together if they agree on the signs that cut the label down to a window.
+    """
+    if largest <= window + 1:
+        return 1
+    agree = 1 - math.acos(max(-1.0, min(1.0, least_cosine))) / math.pi
+    together = agree ** math.log2(largest / window)
+    return math.ceil(math.log(MISSED) / math.log1p(-together)) if together < 1 else 1
 
 
 def directions(size: int, seed: int) -> np.ndarray:
@@ -62,6 +79,9 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.93, passes: int = 1
     Vectors that are null or zero or have null or non-finite parts, and those without label or
     id, link with nothing. Equal vectors are compared once and count as
     often as they occur. Other columns are ignored.
+
+    At least ``passes`` passes are made, and more as the largest label needs them. Labels
+    of at most ``window`` + 1 distinct vectors are compared completely.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.col("label").cast("string"))
     rows = stored(rows.mapInArrow(_digests, "vec_id long, embedding array<double>, label string, digest binary"), "vectors")
@@ -82,8 +102,12 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.93, passes: int = 1
         return run
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links of sorted vectors with those up to ``window`` places before: enough to connect what is linked there."""
-        kind, kept, x = None, np.zeros(0, np.int64), None
+        """Links of sorted vectors with those up to ``window`` places before: enough to connect what is linked there.
+
+        Then the task's first and last vectors, whose neighbours other tasks may have, with their places among the task's vectors of that kind.
+        """
+        kind, kept, x, size = None, np.zeros(0, np.int64), None, 0
+        first_kind, head, first_size = None, kept, 0
         for batch in batches:
             kinds, ids = np.asarray(batch.column("kind")), np.asarray(batch.column("id"))
             edges = [0, *(np.flatnonzero(np.diff(kinds)) + 1).tolist(), len(kinds)]
@@ -92,7 +116,11 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.93, passes: int = 1
                     b = min(a + BLOCK, high)
                     new = unit_rows(batch.column("embedding").slice(a, b - a))
                     if kind != kinds[a]:
-                        kind, kept, x = kinds[a], np.zeros(0, np.int64), new[:0]
+                        kind, kept, x, size = kinds[a], np.zeros(0, np.int64), new[:0], 0
+                        first_kind = kind if first_kind is None else first_kind
+                    size += b - a
+                    if kind == first_kind:
+                        head, first_size = np.concatenate([head, ids[a : min(b, a + window - len(head))]]), size
                     old = len(kept)
                     x, kept = np.vstack([x, new]), np.concatenate([kept, ids[a:b]])
                     near = new @ x.T >= least_cosine
@@ -105,15 +133,45 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.93, passes: int = 1
                                 found.append((kept[own], kept[others[j]]))
                                 root[root == root[own]] = r
                     if found:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+                        yield rows_of(*zip(*found))
                     x, kept = x[-window:], kept[-window:]
-
-    links = None
-    for k in range(passes):
+        if size:
+            yield rows_of(head, None, first_kind, np.arange(len(head)), first_size)
+            places = np.arange(size - len(kept), size)
+            new = places >= (len(head) if kind == first_kind else 0)
+            yield rows_of(kept[new], None, kind, places[new], size)
+
+    def rows_of(a, b, kind=None, place=None, size=None) -> pa.RecordBatch:
+        same = lambda value: pa.array([value] * len(a), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), same(None) if b is None else pa.array(b, pa.int64()), same(kind),
+                                           same(None) if place is None else pa.array(place, pa.int64()), same(size), same(TaskContext.get().partitionId())],
+                                          ["a", "b", "kind", "place", "size", "task"])
+
+    def across(table: pa.Table) -> pa.Table:
+        """Links among vectors that are neighbours over the edges of tasks."""
+        x, ids = unit_rows(table.column("embedding").combine_chunks()), np.asarray(table.column("id"))
+        found = np.array(spanning_links(x @ x.T >= least_cosine), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
+
+    largest = each.groupBy("kind").count().agg(F.max("count")).first()[0] or 0
+    needed = passes_needed(largest, least_cosine, window)
+    met = None
+    for k in range(needed if needed == 1 else max(passes, needed)):
         hashed = each.select("kind", "id", "embedding").mapInArrow(hashes(k), "kind long, id long, embedding array<double>, hash long")
         found = (hashed.repartitionByRange("kind", "hash").sortWithinPartitions("kind", "hash")
-                 .select("kind", "id", "embedding").mapInArrow(neighbours, "a long, b long"))
-        links = found if links is None else links.union(found)
+                 .select("kind", "id", "embedding").mapInArrow(neighbours, "a long, b long, kind long, place long, size long, task long")
+                 .withColumn("pass", F.lit(k)))
+        met = found if met is None else met.union(found)
+    met = stored(met, "vector-neighbours")
+    edges = met.where("b is null").withColumnRenamed("a", "id")
+    runs = edges.select("pass", "kind", "task", "size").distinct()
+    of_kind = Window.partitionBy("pass", "kind")
+    runs = (runs.withColumn("before", F.sum("size").over(of_kind.orderBy("task")) - F.col("size"))
+            .withColumn("tasks", F.count("*").over(of_kind)).where("tasks > 1").drop("size", "tasks"))
+    cell = F.floor((F.col("before") + F.col("place")) / window)
+    near_edges, _ = if_small(stored(edges.join(runs, ["pass", "kind", "task"]).select("pass", "kind", "id", F.explode(F.array(cell, cell + 1)).alias("cell")), "edges"))
+    links = (each.select("kind", "id", "embedding").join(near_edges, ["kind", "id"]).groupBy("pass", "kind", "cell").applyInArrow(across, "a long, b long")
+             .union(met.where("b is not null").select("a", "b")))
     groups = stored(components(links), "vector-components")
 
     def compare(table: pa.Table) -> pa.Table:

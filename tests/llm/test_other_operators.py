@@ -33,6 +33,34 @@ def test_near_vectors(spark):
     assert not vectors.near_vectors(frame.limit(0)).collect()
 
 
+def pairs_of_vectors(spark, n):
+    """Vectors 2i and 2i + 1 have a cosine of 0.935, all others are spread evenly."""
+    r = np.random.default_rng(8)
+    x, y = r.standard_normal((2, n // 2, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = 0.935 * x + (1 - 0.935**2) ** 0.5 * y / np.linalg.norm(y, axis=1, keepdims=True)
+    rows = np.stack([x, y], axis=1).reshape(n, 64).tolist()
+    return spark.createDataFrame([(i, v, 0) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+
+
+def test_near_vectors_across_tasks(spark):
+    """A label that fits the window is compared completely, however many tasks share it."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for window in (400, 512):
+            rows = vectors.near_vectors(pairs_of_vectors(spark, 400), passes=1, window=window).collect()
+            assert all((r.n_links, r.component_id) == (1, r.vec_id // 2 * 2) for r in rows) and len(rows) == 400
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_near_vectors_of_a_large_label(spark):
+    """A label of a thousand windows gets the passes that it needs."""
+    rows = vectors.near_vectors(pairs_of_vectors(spark, 16_000), window=16).collect()
+    assert np.mean([r.n_links == 1 for r in rows]) > 0.995
+
+
 def test_encoder_equals_tokenizer():
     r, encode = random.Random(2), encoder()
     parts = ["a", "Bc", " ", "  ", "\n", "\t", "'s", "é", "1", "!!", "　", "\x1f", "_", "\n\n", "<|endoftext|>", "🙂"]
