@@ -88,6 +88,35 @@ def test_packing(spark):
     assert not packing.pack_documents(frame.limit(0)).collect()
 
 
+def test_packing_of_documents_that_lie_apart(spark):
+    """Long documents are matched with short ones wherever these stand."""
+    texts = [" ".join(["ab"] * n) for n in [38] * 300 + [24] * 300]
+    size = {len(encoder().plain(t)) // 4 + 1 for t in texts}
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    rows = packing.pack_documents(frame, capacity=sum(size), end_id=2).collect()
+    assert len(size) == 2 and len(rows) == 600 and len({r.sequence_id for r in rows}) == 300
+
+
+def test_packing_plan():
+    """Each item has a place of its own, and few bins have room left."""
+    r = random.Random(6)
+    for capacity in (1, 7, 64, 1000):
+        for _ in range(40):
+            counts = {r.randint(1, capacity): r.randrange(50) for _ in range(r.randrange(40))}
+            bins = defaultdict(list)
+            for n, rows in packing.plan(counts, capacity).items():
+                ends = [*rows[1:, 0].tolist(), counts[n]]
+                for (rank, first, each, offset), end in zip(rows.tolist(), ends):
+                    for i in range(end - rank):
+                        bins[first + i // each].append((offset + i % each * n, n))
+            assert sum(map(len, bins.values())) == sum(counts.values()) and sorted(bins) == list(range(len(bins)))
+            for items in bins.values():
+                items.sort()
+                assert [a for a, _ in items] == [sum(n for _, n in items[:i]) for i in range(len(items))] and sum(n for _, n in items) <= capacity
+            small = [sum(n for _, n in items) for items in bins.values() if all(3 * n <= capacity for _, n in items)]
+            assert sum(3 * n <= 2 * capacity for n in small) <= 1
+
+
 def test_token_files(spark):
     texts = {7 * i: " ".join(f"t{i * j}" for j in range(i % 50)) for i in range(300)} | {3: None, 4: ""}
     path, start = new_work_dir(spark, "test"), 0
