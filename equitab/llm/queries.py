@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitab.llm import chat, decontamination, direct_codes, lines, packing, quality, shingles, substrings, vectors, warc
+from equitab.llm import chat, decontamination, direct_codes, lines, main_text, packing, quality, shingles, substrings, vectors, warc, whitening
 from equitab.llm.tables import new_work_dir, read_table, stored
 
 
@@ -92,3 +92,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 90% of their three-word shingles."""
     return shingles.similar_documents(read_table(spark, folder, "documents"), k=3, percent=90)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's coordinates along the 16 leading axes of all distinct ones, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), most=16)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
