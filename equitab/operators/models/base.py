@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VECTOR_COL = "_features"
 
 
 class FittedClassifier:
-    """A trained model: ``predict`` adds an int ``prediction`` column."""
+    """A trained model: ``score`` adds the probability of label 1, ``predict`` an int ``prediction`` column."""
 
     approximate = False
 
-    def predict(self, df: DataFrame) -> DataFrame:  # pragma: no cover - interface
+    def score(self, df: DataFrame) -> DataFrame:  # pragma: no cover - interface
         raise NotImplementedError
 
+    def predict(self, df: DataFrame) -> DataFrame:
+        """1 where the score exceeds one half."""
+        return self.score(df).withColumn("prediction", F.when(F.col("score") > 0.5, 1).otherwise(0)).drop("score")
+
     def describe(self) -> dict:
         """Model facts worth reporting (sizes, seeds, approximations)."""
         return {}
@@ -40,6 +45,11 @@ def quoted(name: str) -> str:
     return f"`{name}`"
 
 
+def vector_of(features: Sequence[str]) -> Column:
+    """The feature columns as one array of doubles."""
+    return F.array(*[F.col(quoted(f)).cast("double") for f in features])
+
+
 def assemble(df: DataFrame, features: Sequence[str], output: str = VECTOR_COL) -> DataFrame:
     """Feature columns as one dense vector column (for Spark ML estimators)."""
     safe = {f: f"_f{i}" for i, f in enumerate(features)}
@@ -48,51 +58,27 @@ def assemble(df: DataFrame, features: Sequence[str], output: str = VECTOR_COL) -
                            handleInvalid="error").transform(renamed).drop(*safe.values())
 
 
-class SparkMLFitted(FittedClassifier):
-    """Wraps a fitted Spark ML classification model."""
+def collapsed(train: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Equal rows as one: their vector ``x``, and how many of them have label 0 (``zeros``) and 1 (``ones``)."""
+    return train.select(vector_of(features).alias("x"), F.col(quoted(label)).alias("_y")).groupBy("x").agg(
+        F.count_if(F.col("_y") != 1).alias("zeros"), F.count_if(F.col("_y") == 1).alias("ones"))
 
-    def __init__(self, model, features: Sequence[str]):
-        self.model = model
-        self.features = list(features)
 
-    def predict(self, df: DataFrame) -> DataFrame:
-        cols = df.columns
-        scored = self.model.transform(assemble(df, self.features))
-        return scored.select(*[F.col(quoted(c)) for c in cols],
-                             F.col("_prediction").cast("int").alias("prediction"))
-
-
-# Partial sums are added on the driver only up to this many partitions;
-# beyond it a grouped sum reduces them on the cluster first.
-DRIVER_REDUCE_PARTITIONS = 64
-
-
-def partition_sums(df: DataFrame, columns: Sequence[str], task, size: int) -> "np.ndarray":
-    """Sum a fixed-size vector computed per Arrow batch over the whole DataFrame.
-
-    ``task(matrix)`` receives the ``columns`` of one batch as a float
-    matrix and returns a vector of length ``size``.  Each partition emits
-    its non-zero totals; the driver receives at most ``size`` values per
-    partition (or ``size`` values in all, when there are many partitions).
-    """
-    import numpy as np
-    import pandas as pd
-
-    names = list(columns)
-
-    def run(batches):
-        total = np.zeros(size)
-        for pdf in batches:
-            if len(pdf):
-                total += task(pdf[names].to_numpy(dtype=float))
-        nz = np.nonzero(total)[0]
-        yield pd.DataFrame({"k": nz.astype(np.int64), "v": total[nz]})
-
-    safe = df.select(*[F.col(quoted(c)).cast("double").alias(c) for c in names])
-    partial = safe.mapInPandas(run, "k long, v double")
-    if df.rdd.getNumPartitions() > DRIVER_REDUCE_PARTITIONS:
-        partial = partial.groupBy("k").agg(F.sum("v").alias("v"))
-    out = np.zeros(size)
-    for r in partial.collect():
-        out[r["k"]] += r["v"]
-    return out
+def by_label(vectors: DataFrame) -> DataFrame:
+    """Collapsed rows (x, zeros, ones) with one row per label that occurs: x, label and weight."""
+    labels = F.array(*[F.struct(F.lit(y).alias("label"), F.col(of).cast("double").alias("weight")) for y, of in ((0.0, "zeros"), (1.0, "ones"))])
+    return vectors.select("x", F.inline(labels)).where("weight > 0")
+
+
+def sparse_vectors(df: DataFrame, features: Sequence[str], levels: Mapping[str, int], output: str) -> DataFrame:
+    """Add the array ``x`` as a vector, with an indicator for each level of a coded column."""
+    if not levels:
+        return df.withColumn(output, array_to_vector("x"))
+    names = [f"_x{i}" for i in range(len(features))]
+    wide = df.withColumns({name: F.get("x", F.lit(i)) for i, name in enumerate(names)})
+    coded = [name for name, f in zip(names, features) if f in levels]
+    largest = df.sparkSession.createDataFrame([tuple(float(levels[f] - 1) for f in features if f in levels)], coded)
+    hot = OneHotEncoder(inputCols=coded, outputCols=[f"{c}_hot" for c in coded], dropLast=False).fit(largest)
+    inputs = [f"{name}_hot" if name in coded else name for name in names]
+    assembled = VectorAssembler(inputCols=inputs, outputCol=output).transform(hot.transform(wide))
+    return assembled.select(*df.columns, output)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  AQE coalesces the small shuffles of
 # report queries and splits skewed join partitions; ANSI makes bad casts
@@ -64,3 +64,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), "equitab", purpose, uuid.uuid4().hex)
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written to a new shared folder and read from there, which cuts the plan and survives lost executors."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,13 +3,15 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from equitab.operators.models import (
     DecisionTreeClassifier, GaussianNaiveBayes, LogisticRegressionClassifier, NearestNeighbours,
-    RandomFourierSVM, RealAdaBoost)
+    RandomForestClassifier, RandomFourierSVM, RealAdaBoost, trees)
 from equitab.plans import audits, classify
+from equitab.plans.credit import applications, prepare_credit
 from equitab.plans.screening_model import FEATURES
 from tests.conftest import data_dir
 
@@ -27,6 +29,12 @@ def train_arrays(screening_rows):
     return X, y
 
 
+class WholeForest(RandomForestClassifier):
+    """A forest whose trees see all rows."""
+
+    bootstrap = False
+
+
 def newton_logistic(X, y, C=1.0, iters=50):
     """Minimize 0.5|w|^2 + C sum log(1 + exp(-s (w.x + b))) by Newton's method."""
     Xb = np.hstack([X, np.ones((len(X), 1))])
@@ -81,6 +89,28 @@ def test_decision_tree_law(screening_rows):
             assert r["prediction"] == (1 if ones > zeros else 0)
 
 
+@pytest.mark.parametrize("model", [DecisionTreeClassifier(), DecisionTreeClassifier(node_vectors=500), WholeForest(trees=20)])
+def test_grown_trees_keep_majorities(spark, model):
+    """Equal rows get their majority label, on credit data with its many amounts and on XOR, where no first split helps."""
+    prep = prepare_credit(applications(spark, data_dir("sf0.01")))
+    scored = model.fit(prep.rows, prep.features, "label").predict(prep.rows)
+    groups = scored.groupBy(*[F.col(f"`{f}`") for f in prep.features]).agg(F.avg("label").alias("mean"), F.min("prediction").alias("low"), F.max("prediction").alias("high"))
+    assert groups.count() > 1000 and not groups.where("low <> high OR (mean > 0.5 AND low = 0) OR (mean < 0.5 AND low = 1)").count()
+    xor = spark.createDataFrame([(i % 2, i // 2 % 2, (i ^ i // 2) % 2) for i in range(40)], "a int, b int, y int")
+    assert not model.fit(xor, ["a", "b"], "y").predict(xor).where("y <> prediction").count()
+
+
+def test_trees_joined_with_rows(spark, monkeypatch):
+    """A model too large to send gives the same scores."""
+    rows = spark.createDataFrame([(i, i % 7, i * i % 11, int(i * 7919 % 13 > 5)) for i in range(300)], "id int, a int, b int, y int")
+    model = RandomForestClassifier(trees=5, node_vectors=30).fit(rows, ["a", "b"], "y", {"b": 11})
+    assert model.describe()["split on the cluster"] > 0
+    sent = sorted(map(tuple, model.score(rows).collect()))
+    monkeypatch.setattr(trees, "SENT_BYTES", 0)
+    joined = sorted(map(tuple, model.score(rows).collect()))
+    assert len(sent) == len(joined) == 300 and all(a[:4] == b[:4] and abs(a[4] - b[4]) < 1e-12 for a, b in zip(sent, joined))
+
+
 def reference_real_adaboost(X, y, rounds):
     """Two-class Real AdaBoost over exhaustive stumps, written directly in NumPy."""
     n, d = X.shape
@@ -120,6 +150,15 @@ def test_adaboost_matches_numpy_loop(spark):
     assert (got == want).mean() == 1.0
 
 
+def test_adaboost_cuts_at_every_value(spark):
+    rng = np.random.default_rng(11)
+    X = np.column_stack([rng.permutation(5000) / 7.0, rng.integers(0, 4, 5000)])
+    y = ((X[:, 0] > 401.3) ^ (rng.random(5000) < 0.2)).astype(int)
+    df = spark.createDataFrame(pd.DataFrame({"id": range(5000), "a": X[:, 0], "b": X[:, 1], "label": y}))
+    got = RealAdaBoost(rounds=2).fit(df, ["a", "b"], "label").predict(df).orderBy("id").toPandas()["prediction"]
+    assert (got == (reference_real_adaboost(X, y, 2) > 0)).all()
+
+
 def test_rff_svm_separates_rings(spark):
     rng = np.random.default_rng(3)
     angle = rng.uniform(0, 2 * np.pi, 600)
