@@ -11,11 +11,14 @@ output never depends on the data.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from equitab.session import written
+
 # Token that stands for "value not informed" once missing becomes a category.
 MISSING_TOKEN = "no_inf"
 
@@ -165,3 +168,62 @@ def binarize(df: DataFrame, target: str, positive: str | None = None) -> tuple[D
     text = F.col(target).cast("string")
     label = F.when(text.isNull(), F.lit(None)).when(text == pos, F.lit(1)).otherwise(F.lit(0))
     return df.withColumns({"positive": pos, "label": label.cast("int")}), pos
+
+
+def code_levels(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+    """Replace text columns by whole codes of their sorted levels, NULL being the first one; also gives each column's number of levels.
+
+    The levels stay on the cluster: each column is joined with its own, which Spark sends out only if they are few.
+    """
+    if not columns:
+        return df, {}
+    text = lambda c: F.coalesce(F.concat(F.lit("="), F.col(f"`{c}`").cast("string")), F.lit(""))
+    found = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), text(c).alias("level")) for c in columns]))).distinct()
+    code = F.row_number().over(Window.partitionBy("name").orderBy("level")) - 1
+    codes = written(found.withColumn("code", code), "levels")
+    sizes = dict(codes.groupBy("name").count().collect())
+    for c in columns:
+        one = codes.where(F.col("name") == c).select(F.col("level").alias("_level"), F.col("code").alias("_code"))
+        df = df.withColumn("_level", text(c)).join(one, "_level").withColumn(c, F.col("_code")).drop("_level", "_code")
+    return df, sizes
+
+
+@dataclass
+class FeatureTable:
+    """``rows`` holds the kept columns, ``label`` and the features as numbers.
+
+    ``text`` names the given features that aren't numeric, ``levels`` those that hold codes.
+    """
+
+    rows: DataFrame
+    features: list[str]
+    levels: dict[str, int]
+    text: list[str]
+
+
+def feature_table(df: DataFrame, features: Sequence[str], target: str, encode: bool, keep: Sequence[str]) -> FeatureTable:
+    """Any table as input of a classifier: a 0/1 label, and the features under names of their own.
+
+    The label is 1 where a numeric target is 1, or any other target has its highest value; rows
+    without a target go. With ``encode`` text becomes codes of levels, a timestamp counts its
+    days, and a number that can be missing is 0 there and gets a feature that says so.
+    Without it, text is left out.
+    """
+    kind = {f.name: f.dataType for f in df.schema.fields}
+    wanted = F.col(f"`{target}`")
+    positive = F.lit(1) if _is_numeric(kind[target]) else df.select(F.max(wanted)).scalar()
+    rows = df.where(wanted.isNotNull()).withColumn("label", F.when(wanted == positive, 1).otherwise(0))
+    plain = [f for f in features if isinstance(kind[f], (T.NumericType, T.BooleanType))]
+    numbers = [(f, F.col(f"`{f}`").cast("double")) for f in plain]
+    names = {f: f"f{i}" for i, f in enumerate(features)}
+    text = [f for f in features if f not in plain]
+    if not encode:
+        return FeatureTable(rows.select(*keep, "label", *[x.alias(names[f]) for f, x in numbers]), [names[f] for f in plain], {}, text)
+    numbers += [(f, F.unix_micros(f"`{f}`") / 86_400e6) for f in text if isinstance(kind[f], T.TimestampType)]
+    missing = rows.agg(*[F.count_if(x.isNull()).alias(names[f]) for f, x in numbers]).first().asDict() if numbers else {}
+    columns = [F.coalesce(x, F.lit(0.0)).alias(names[f]) for f, x in numbers]
+    columns += [x.isNull().cast("double").alias(f"{names[f]}_missing") for f, x in numbers if missing[names[f]]]
+    coded = [f for f in text if not isinstance(kind[f], T.TimestampType)]
+    rows = rows.select(*keep, "label", *columns, *[F.col(f"`{f}`").alias(names[f]) for f in coded])
+    rows, levels = code_levels(rows, [names[f] for f in coded])
+    return FeatureTable(rows, [c for c in rows.columns if c not in (*keep, "label")], levels, text)

@@ -18,6 +18,7 @@ from equitab.operators.models import (
     RandomFourierSVM, RandomForestClassifier, RealAdaBoost)
 from equitab.operators.models.kernel import scaling_stats
 from equitab.plans.screening_model import FEATURES, LABEL, dated_matrix
+from equitab.session import written
 
 CLASSIFY_COLUMNS = ["row_id", "is_test", "label", "prediction"]
 
@@ -31,7 +32,7 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
     """Fit ``estimator`` on the training rows and score every row."""
-    rows = _prepared(spark, data_dir).persist()
+    rows = written(_prepared(spark, data_dir), "classified-rows")
     model = estimator.fit(rows.where(~F.col("is_test")), FEATURES, "label")
     # Model facts, e.g. whether and how a kernel was approximated.
     log.info("%s: approximate=%s %s", estimator.name, model.approximate, model.describe())
