@@ -20,9 +20,12 @@ class FittedClassifier:
     def score(self, df: DataFrame) -> DataFrame:  # pragma: no cover - interface
         raise NotImplementedError
 
+    def decide(self, df: DataFrame) -> DataFrame:
+        """Add both: the prediction is 1 where the score exceeds one half."""
+        return self.score(df).withColumn("prediction", F.when(F.col("score") > 0.5, 1).otherwise(0))
+
     def predict(self, df: DataFrame) -> DataFrame:
-        """1 where the score exceeds one half."""
-        return self.score(df).withColumn("prediction", F.when(F.col("score") > 0.5, 1).otherwise(0)).drop("score")
+        return self.decide(df).drop("score")
 
     def describe(self) -> dict:
         """Model facts worth reporting (sizes, seeds, approximations)."""

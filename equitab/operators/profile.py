@@ -140,15 +140,15 @@ def _distinct_token(c: str, dt: T.DataType) -> Column:
     return F.col(c).cast("string")
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct non-NULL values of every column, in one pass.
 
-    One aggregation holds a HyperLogLog++ sketch per column; map-side
-    partial sketches keep the shuffle at one row per task.
+    One aggregation holds a sketch of up to 2 ** ``precision`` registers per column (a standard
+    error of 0.8% at 14); partial sketches keep the shuffle at one row per task.
     """
     fields = df.schema.fields
-    counts = df.agg(*[F.approx_count_distinct(_distinct_token(f.name, f.dataType), rsd)
+    counts = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_distinct_token(f.name, f.dataType), precision))
                       .cast(T.DoubleType()).alias(f"c{i}") for i, f in enumerate(fields)])
     return counts.select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"c{i}").alias("approx_distinct"))
+        F.struct(F.lit(f.name).alias("column_name"), F.coalesce(F.col(f"c{i}"), F.lit(0.0)).alias("approx_distinct"))
         for i, f in enumerate(fields)])))

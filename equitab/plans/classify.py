@@ -8,7 +8,7 @@ prediction``.
 
 from __future__ import annotations
 
-import logging
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,24 +18,26 @@ from equitab.operators.models import (
     RandomFourierSVM, RandomForestClassifier, RealAdaBoost)
 from equitab.operators.models.kernel import scaling_stats
 from equitab.plans.screening_model import FEATURES, LABEL, dated_matrix
-from equitab.session import written
+from equitab.session import write_report, written
 
 CLASSIFY_COLUMNS = ["row_id", "is_test", "label", "prediction"]
 
-log = logging.getLogger(__name__)
-
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_matrix(spark, data_dir).select(
         "screening_id", "is_test", F.col(LABEL).cast("int").alias("label"), *FEATURES)
 
 
-def classify(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
-    """Fit ``estimator`` on the training rows and score every row."""
+def classify(spark: SparkSession, data_dir: str, estimator, report_dir: str | None = None) -> DataFrame:
+    """Fit ``estimator`` on the training rows and score every row.
+
+    Facts about the model, such as whether and how a kernel was approximated, go to
+    ``report_dir``, by default a new shared folder.
+    """
     rows = written(_prepared(spark, data_dir), "classified-rows")
     model = estimator.fit(rows.where(~F.col("is_test")), FEATURES, "label")
-    # Model facts, e.g. whether and how a kernel was approximated.
-    log.info("%s: approximate=%s %s", estimator.name, model.approximate, model.describe())
+    facts = [(estimator.name, bool(model.approximate), json.dumps(model.describe()))]
+    write_report(spark.createDataFrame(facts, "model string, approximate boolean, facts string"), report_dir, "model-facts")
     return model.predict(rows).select(F.col("screening_id").alias("row_id"), "is_test",
                                       "label", "prediction")
 
@@ -66,9 +68,9 @@ def adaboost_classify(spark: SparkSession, data_dir: str, rounds: int = 100) ->
     return classify(spark, data_dir, RealAdaBoost(rounds=rounds, seed=0))
 
 
-def rbf_svm_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+def rbf_svm_classify(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """RBF-kernel SVM (gamma = 1/11, C = 1) via random Fourier features."""
-    return classify(spark, data_dir, RandomFourierSVM(C=1.0, components=256, seed=42))
+    return classify(spark, data_dir, RandomFourierSVM(C=1.0, components=256, seed=42), report_dir)
 
 
 def screening_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from equitab.operators.encode import (
 from equitab.operators.profile import GROUP_RATE_COLUMNS, band_shares, group_share_rate, \
     level_shares, top_values
 from equitab.operators.split import assign_test
+from equitab.session import write_report
 from equitab.sources.tables import read_table
 
 
@@ -185,9 +186,13 @@ def prepare_credit(apps: DataFrame) -> PreparedCredit:
     return PreparedCredit(rows=rows, features=names, excluded=coded.where(~keep))
 
 
-def credit_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit model input in long form: (application, feature, value, label)."""
+def credit_feature_matrix(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Credit model input in long form: (application, feature, value, label).
+
+    The number of applications left out (``n_excluded``) goes to ``report_dir``, by default a new shared folder.
+    """
     prep = prepare_credit(applications(spark, data_dir))
+    write_report(prep.excluded.agg(F.count(F.lit(1)).alias("n_excluded")), report_dir, "excluded-applications")
     items = F.array(*[F.struct(F.lit(name).alias("feature"),
                                F.col(f"`{name}`").cast("double").alias("value"))
                       for name in prep.features])

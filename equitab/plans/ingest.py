@@ -145,7 +145,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every screenings column (one pass)."""
-    return approx_distinct_counts(read_table(spark, data_dir, "screenings"), rsd=0.01)
+    return approx_distinct_counts(read_table(spark, data_dir, "screenings"))
 
 
 def named_dataset_load(spark: SparkSession, data_dir: str,

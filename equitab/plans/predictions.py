@@ -17,6 +17,7 @@ from equitab.operators.dedupe import distinct_by_key, latest_by_key
 from equitab.operators.fairness import (
     ProtectedAttribute, accuracy_counts, attribute_rows, disparate_impact, selection_rates)
 from equitab.plans.credit import age_group, applications
+from equitab.session import write_report
 from equitab.sources.tables import read_table
 
 SCREENINGS = "screenings"
@@ -80,8 +81,12 @@ def _paired(preds: DataFrame, subj: DataFrame, how: str = "inner") -> DataFrame:
     return preds.join(subj, ["dataset", "subject_id"], how)
 
 
-def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current prediction with its subject's attributes and outcome."""
+def attach_predictions(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Each current prediction with its subject's attributes and outcome.
+
+    Predictions without a subject are counted per model in ``report_dir``, by default a new shared folder.
+    """
+    write_report(unmatched_predictions(spark, data_dir), report_dir, "unmatched-predictions")
     cur = current_predictions(predictions(spark, data_dir))
     return _paired(cur, subjects(spark, data_dir)).select(
         "prediction_id", "model_name", "dataset", "subject_id", "predicted_label",

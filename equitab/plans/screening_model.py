@@ -53,6 +53,13 @@ def feature_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
                         read_table(spark, data_dir, "screenings").select("screening_id"))
 
 
+def require_paired_keys(spark: SparkSession, data_dir: str) -> None:
+    """Fail, naming some of them, if any key is duplicate, orphan or missing."""
+    found = feature_key_check(spark, data_dir).limit(5).collect()
+    if found:
+        raise KeyPairingError("feature rows and screenings do not pair: " + ", ".join(f"{r['screening_id']} ({r['problem']})" for r in found))
+
+
 def conflicting_feature_keys(features: DataFrame) -> DataFrame:
     """Keys whose feature rows disagree (copies of one row are fine)."""
     return (features.dropDuplicates().groupBy("screening_id")

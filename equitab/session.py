@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings the jobs are written for.  AQE coalesces the small shuffles of
 # report queries and splits skewed join partitions; ANSI makes bad casts
 # fail loudly instead of producing silent NULLs.
@@ -71,3 +74,11 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_report(rows: DataFrame, report_dir: str | None, purpose: str) -> str:
+    """Write a few rows about a job, beside its result, as JSON lines into ``report_dir`` or a new shared folder; gives the folder."""
+    path = report_dir or new_work_dir(rows.sparkSession, purpose)
+    log.info("%s are written to %s", purpose, path)
+    rows.coalesce(1).write.json(path)
+    return path
