@@ -36,7 +36,7 @@ def encode_levels(ids: np.ndarray) -> list[dict[str, bytes]]:
     while True:
         more = rest > 255
         bits = np.packbits(more, bitorder="little")
-        counts = np.add.reduceat(more, np.arange(0, len(more), BLOCK_BITS), dtype=np.uint32) if len(more) else np.zeros(0, np.uint32)
+        counts = np.add.reduceat(np.bitwise_count(bits), np.arange(0, len(bits), BLOCK_BITS // 8), dtype=np.uint32) if len(more) else np.zeros(0, np.uint32)
         ranks = np.concatenate([[0], np.cumsum(counts)[:-1]]).astype("<u4") if len(counts) else counts
         levels.append({"chunks": rest.astype(np.uint8).tobytes(), "more": bits.tobytes(), "ranks": ranks.tobytes()})
         rest = rest[more] >> np.uint32(8)
