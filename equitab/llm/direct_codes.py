@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from equitab.llm.tables import if_small, stored
 from equitab.llm.tokens import encoder
 from equitab.llm.words import pieces
 
@@ -95,6 +96,27 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 0, tokenizer: st
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, FILE_SCHEMA).write.parquet(path)
 
 
+def _files(rows: DataFrame) -> DataFrame:
+    """Per file: part, size, and base, the ids in all files before it."""
+    sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))  # a row a file
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("part", "size", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
+
+
+def read_token(spark: SparkSession, path: str, place: int) -> int:
+    """The id at one place of such a folder, counted from 0 over all documents; only the row that holds it is read.
+
+    A place outside the folder's ids raises an IndexError.
+    """
+    rows = spark.read.schema(FILE_SCHEMA).parquet(path)
+    file = _files(rows).where((F.col("base") <= place) & (F.col("base") + F.col("size") > place)).first()
+    if file is None:
+        raise IndexError(f"no token at place {place}")
+    i = place - file.base
+    row = rows.where((F.col("part") == file.part) & (F.col("start") <= i) & (F.col("start") + F.col("n_tokens") > i)).select("start", "levels").first()
+    return token_at(row.levels, i - row.start)
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document of such a folder: doc_id, start (ids of all documents before it), n_tokens and ids."""
 
@@ -111,7 +133,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ], ["doc_id", "start", "n_tokens", "ids"])
 
     rows = spark.read.schema(FILE_SCHEMA).parquet(path)
-    sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))  # a row a file
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
+    bases, _ = if_small(stored(_files(rows).select("part", "base"), "token-file-places"))
     return rows.join(bases, "part").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")

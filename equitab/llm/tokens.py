@@ -12,12 +12,13 @@ import functools
 import os
 import re
 import struct
+from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-#: Words that a task remembers (about 200 bytes each) before it starts afresh.
-MOST_WORDS = 500_000
+#: Most words that a task remembers (about 200 bytes each).
+MOST_WORDS = 1_000_000
 #: Only in texts without such runs and ends does every white-space character stand alone between words.
 _RUN = re.compile(r"\s\s|\s\Z")
 _LONE = re.compile(r"(?<=\S) (?=\S)")
@@ -29,6 +30,21 @@ _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or b >= 161 and b != 173
 _SHOWN = {b: chr(256 + i) for i, b in enumerate(_HIDDEN)}
 
 
+class _Words(dict):
+    """Ids by word; a word that isn't here comes from the words before, or is encoded."""
+
+    def __init__(self, encode: Callable[[str], bytes], before: dict[str, bytes]):
+        super().__init__()
+        self.encode, self.before = encode, before
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word)
+        if ids is None:
+            ids = self.encode(word)
+        self[word] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts with one tokenizer file; strings of special tokens in a text are ordinary text."""
 
@@ -38,8 +54,8 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.line_break = self.plain("\n")
-        self.words: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {"": b""}
+        self.words = _Words(self._learn, {})
+        self.marks = {"": b""}
 
     def plain(self, text: str) -> bytes:
         """Ids straight from the tokenizer."""
@@ -51,33 +67,28 @@ class Encoder:
         if not simple:
             return self.plain(word if word[:1] == "\n" else " " + word)
         line, letters, marks = simple.groups()
-        if marks not in self.marks:
-            self.marks[marks] = self.plain(marks)
-        if marks and (known := self.words.get(line + letters)):
-            return known + self.marks[marks]
+        if marks:
+            if marks not in self.marks:
+                self.marks[marks] = self.plain(marks)
+            return self.words[line + letters] + self.marks[marks]
         shown = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_SHOWN)
         ids = _packed([t.id for t in self.model.tokenize(shown if line else "\u0120" + shown)])
-        return (self.line_break if line else b"") + ids + self.marks[marks]
+        return self.line_break + ids if line else ids
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
-        if len(self.words) > MOST_WORDS:
-            self.words = {}
-        words, out = self.words, []
+        out = []
         for text in texts:
             if not text:
                 out.append(b"")
                 continue
+            if len(self.words) > MOST_WORDS // 2:  # words in use move on to the new half, others go with the old one
+                self.words.before = {}
+                self.words = _Words(self._learn, self.words)
             parts = _LONE.split(text) if _RUN.search(text) else text.replace("\n", " \n").split(" ")
-            head = self.plain(parts[0])
-            del parts[0]
-            try:
-                out.append(head + b"".join([words[w] for w in parts]))
-            except KeyError:
-                for w in parts:
-                    if w not in words:
-                        words[w] = self._learn(w)
-                out.append(head + b"".join([words[w] for w in parts]))
+            parts[0] = self.plain(parts[0])
+            parts[1:] = map(self.words.__getitem__, parts[1:])
+            out.append(b"".join(parts))
         return out
 
 

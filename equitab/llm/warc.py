@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,21 +21,27 @@ from pyspark.sql import functions as F
 from equitab.llm.tables import if_small, stored
 
 VERSION = "WARC/1.1\r\n"
+#: What a record of either version that can be read (1.0 and 1.1) begins with, and what follows it.
+MARK = "WARC/1."
+_MINOR = (b"0\r\n", b"1\r\n")
+#: The standard's name for revisits of pages whose payload was the same.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Smaller payloads are written in full each time.
 LEAST_REVISIT_BYTES = 1000
-_MARK = VERSION.encode()
+_MARK = MARK.encode()
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)[ \t]*(?:\r\n|\Z)", re.I)
 RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, payload binary, "
                  "payload_bytes long, payload_digest string")
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, date: datetime | None = None) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html) to uncompressed archives in a new folder.
 
     Of pages with equal payloads of at least 1000 bytes, the one with the largest
     page_id is a response record and the others are revisit records that refer to
     it; of rows that repeat that page_id too, each is a response. A null html is an
     empty payload, a null url leaves the header out, and other columns are ignored.
+    All records carry the same date, by default the present time.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                          F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
@@ -46,13 +53,14 @@ def write_archives(pages: DataFrame, path: str) -> None:
     revisit = F.col("kept_id").isNotNull() & ~F.col("kept_id").eqNullSafe(F.col("page_id"))
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">\r\n"))
     uri = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
+    date = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     http = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n")
     block = F.when(revisit, http).otherwise(F.concat(http, "html"))
     record = F.concat(
         F.lit(f"{VERSION}WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: "), urn("page_id"),
+        F.lit(f"\r\nWARC-Date: {date}\r\nWARC-Record-ID: "), urn("page_id"),
         F.coalesce(F.concat(F.lit("WARC-Target-URI: "), uri, F.lit("\r\n")), F.lit("")),
-        F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), urn("kept_id"))).otherwise(""),
+        F.when(revisit, F.concat(F.lit(f"WARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: "), urn("kept_id"))).otherwise(""),
         F.lit("WARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nWARC-Payload-Length: "), F.col("size").cast("string"),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "), F.octet_length(block).cast("string"),
@@ -74,8 +82,8 @@ class _Split:
 
 def _following(text: bytes, at: int) -> int | None:
     """Where the text of the next record starts if a record's text starts here, else None."""
-    head = text.find(b"\r\n\r\n")
-    found = _LENGTH.search(b"\r\n" + text[:head]) if head >= 0 else None
+    head = text.find(b"\r\n\r\n") if text.startswith(_MINOR) else -1
+    found = _LENGTH.search(text[:head]) if head >= 0 else None
     return at + head + 8 + int(found[1]) + len(_MARK) if found else None
 
 
@@ -189,11 +197,11 @@ KINDS = [pa.string()] * 4 + [pa.binary(), pa.int64(), pa.string()]
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of uncompressed archives, with their payloads; a revisit has the size and digest of the full payload, but no payload.
+    """The records of uncompressed archives (WARC 1.0 or 1.1), with their payloads; a revisit has the size and digest of the full payload, but no payload.
 
     Archives without a record give no rows.
     """
-    texts = (spark.read.option("lineSep", VERSION).text(path)
+    texts = (spark.read.option("lineSep", MARK).text(path)
              .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").cast("binary").alias("text")))
     splits = texts.mapInArrow(_chains, "file string, block long, size long, places array<long>, exits array<long>")
     entries, small = if_small(stored(_entries(splits), "warc-entries"))

@@ -5,8 +5,10 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import numpy as np
+import pytest
 
 from equitab.llm import chat, direct_codes, packing, quality, vectors, warc
 from equitab.llm.queries import chat_round_trip
@@ -126,6 +128,11 @@ def test_token_files(spark):
         ids = encoder().plain(text or "") + b"\0\0\0\0"
         assert (rows[i].start, rows[i].n_tokens, bytes(rows[i].ids)) == (start, len(ids) // 4, ids)
         start += len(ids) // 4
+    ids = np.concatenate([np.frombuffer(bytes(r.ids), "<u4") for r in sorted(rows.values(), key=lambda r: r.start)])
+    assert [direct_codes.read_token(spark, path, i) for i in (0, 5, len(ids) - 1)] == ids[[0, 5, -1]].tolist()
+    for outside in (-1, len(ids)):
+        with pytest.raises(IndexError):
+            direct_codes.read_token(spark, path, outside)
     ids = np.array([0, 255, 256, 70_000, 2**32 - 1] * 400, "<u4")
     levels = direct_codes.encode_levels(ids)
     assert (direct_codes.decode_levels(levels) == ids).all() and [direct_codes.token_at(levels, i) for i in range(2000)] == ids.tolist()
@@ -152,6 +159,26 @@ def test_archives(spark):
     assert len(rows) == len(pages) and {(r.record_id, r.record_type, r.refers_to, r.payload_bytes, r.payload_digest) for r in rows} == want
 
 
+def test_archives_of_both_versions(spark):
+    """Records written by hand for the test; one payload holds the start of another record."""
+    path = new_work_dir(spark, "archives")
+    payloads = ["first", "WARC/1.0\r\nContent-Length: 1\r\n\r\nx", ""]
+    records = "".join(f"WARC/1.{i % 2}\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:{i}>\r\nContent-Length: {len(p)}\r\n\r\n{p}\r\n\r\n"
+                      for i, p in enumerate(payloads))
+    spark.createDataFrame([(records,)], "value string").coalesce(1).write.option("lineSep", "\n").text(path)
+    rows = warc.read_archives(spark, path).collect()
+    assert {(r.record_id, bytes(r.payload).decode()) for r in rows} == {(f"<urn:{i}>", p) for i, p in enumerate(payloads)} and len(rows) == 3
+
+
+def test_archives_carry_the_required_headers(spark):
+    path = new_work_dir(spark, "archives")
+    page = "<p>the same page</p>" * 60
+    warc.write_archives(spark.createDataFrame([(1, None, page), (2, None, page)], "page_id long, url string, html string"), path,
+                        datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC))
+    text = "\n".join(r.value for r in spark.read.text(path).collect())
+    assert text.count("WARC-Date: 2024-05-06T07:08:09Z") == 2 and text.count("WARC-Profile: ") == 1
+
+
 def test_quality_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
