@@ -100,8 +100,8 @@ def unmatched_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.groupBy("model_name", "dataset").agg(F.count(F.lit(1)).alias("n_unmatched"))
 
 
-def _current_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_predictions(predictions(spark, data_dir)).select(
+def _current_long(spark: SparkSession, data_dir: str, preds: DataFrame | None = None) -> DataFrame:
+    cur = current_predictions(predictions(spark, data_dir) if preds is None else preds).select(
         *PREDICTION_KEY, "prediction_id", "predicted_label")
     return attribute_rows(_paired(cur, subjects(spark, data_dir)), PRESET_ATTRIBUTES, "dataset")
 
@@ -117,13 +117,18 @@ DI_COLUMNS = ["unprivileged", "privileged", "n_unprivileged", "n_privileged",
               "rate_unprivileged", "rate_privileged", "disparate_impact"]
 
 
-def prediction_disparate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Disparate impact of each model's current predictions, per attribute."""
-    return disparate_impact(_current_long(spark, data_dir), ["model_name", "dataset"],
+def disparate_impact_of(preds: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disparate impact of the latest of ``preds`` per model and subject, with the subjects in ``data_dir``."""
+    return disparate_impact(_current_long(spark, data_dir, preds), ["model_name", "dataset"],
                             "predicted_label").select(
         "model_name", "dataset", "attribute", *DI_COLUMNS)
 
 
+def prediction_disparate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disparate impact of each model's current predictions, per attribute."""
+    return disparate_impact_of(predictions(spark, data_dir), spark, data_dir)
+
+
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of current predictions that match the recorded outcome."""
     cur = current_predictions(predictions(spark, data_dir)).select(

@@ -39,11 +39,14 @@ def _by(cohort: DataFrame, column: str, positive) -> DataFrame:
             .withColumnRenamed(column, "grp").select(*GROUP_RATE_COLUMNS))
 
 
+def race_rates(screenings: DataFrame) -> DataFrame:
+    """Each race group's share of the cohort and its two-year reoffence rate, from all versions of the screenings."""
+    return _by(screened_cohort(screenings, ["race", "two_year_recid"]), "race", reoffended())
+
+
 def recidivism_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race group's share of the cohort and its two-year reoffence rate."""
-    cohort = screened_cohort(read_table(spark, data_dir, "screenings"),
-                             ["race", "two_year_recid"])
-    return _by(cohort, "race", reoffended())
+    return race_rates(read_table(spark, data_dir, "screenings"))
 
 
 def recidivism_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,6 @@
-"""Incremental (Structured Streaming) versions of the ingest and report jobs.
+"""Streaming jobs that keep the latest row per key, and the reports over them.
 
-* ``upsert``  keeps the latest row per key in Spark's state store and
-  appends each micro-batch's changed rows to a change log; the current
-  table is the latest row per key over that log.
-* ``deltas``  maintains group counts under replacement: when a newer
-  version of a key arrives, its older version's contribution is
-  withdrawn and the new one added, so late and re-sent rows are applied
-  exactly once.
-
-Every micro-batch writes to a folder named by its batch id in overwrite
-mode, so a batch replayed after a restart replaces its own output and is
-never counted twice.
+``upsert`` holds the stream; ``jobs`` applies it to screenings and stored
+predictions. The live reports are the same grouped queries as the batch ones, over
+the rows that the stream keeps.
 """

@@ -1,213 +1,96 @@
 """Streaming jobs over the screening and prediction tables.
 
-Each ``start_*`` function takes a source folder of Parquet files, a
-target folder and a checkpoint folder, and returns the started queries;
-restarting with the same checkpoint resumes where the last run stopped.
-The ``(spark, data_dir)`` functions run a job over the table files of
-``data_dir`` until all available rows are processed (``availableNow``)
-and return the resulting table or report.
+Each ``start_*`` function takes a source folder of Parquet files and the folders to
+write to, and returns the started queries; restarting with the same checkpoint
+resumes where the last run stopped. The ``(spark, data_dir)`` functions run a job over
+the table files of ``data_dir`` until all available rows are processed and return the
+resulting table or report.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from equitab.functions.numeric import percent, ratio, round2
-from equitab.operators.cohort import (
-    COHORT_EXCLUSIONS, COHORT_RANGES, exclusion_predicate, range_predicate)
+from equitab.operators.cohort import current_screenings
 from equitab.plans.ingest import screening_checks
-from equitab.plans.predictions import PRESET_ATTRIBUTES, subjects
+from equitab.plans.predictions import PREDICTION_KEY, current_predictions, disparate_impact_of
+from equitab.plans.recidivism import race_rates
 from equitab.session import new_work_dir
 from equitab.sources.tables import MODEL_PREDICTIONS, SCREENINGS
-from equitab.streaming.deltas import (
-    cell, cell_totals, cells_of, path_exists, start_delta_counts)
-from equitab.streaming.upsert import (
-    UpsertPaths, await_all, compact, current_table, file_stream, start_upsert)
-
-SEP = "\x1f"  # separates the parts of a report cell name
-SCREENING_KEY = ["screening_id"]
-SCREENING_ORDER = ["ingested_at"]
-PREDICTION_KEY = ["model_name", "dataset", "subject_id"]
-PREDICTION_ORDER = ["scored_at", "prediction_id"]
+from equitab.streaming.upsert import UpsertPaths, await_all, file_stream, kept_rows, start_upsert
 
 
 def table_files(data_dir: str, table: str) -> str:
-    """A stream source for a stored table, be it one file or a folder of part files."""
-    return os.path.join(data_dir, f"{table}.parquet*")
+    """A stream source for a stored table, be it one file or a folder of part files.
+
+    Spark takes a single file as a source only by a pattern; this one fits no other name.
+    """
+    return os.path.join(data_dir, f"{table}.parque[t]")
+
 
+def _work_paths(spark: SparkSession, purpose: str) -> UpsertPaths:
+    work = new_work_dir(spark, purpose)
+    return UpsertPaths(os.path.join(work, "table"), os.path.join(work, "checkpoint"))
 
-# --- current-table upserts ---------------------------------------------------
 
-def start_screening_upsert(spark: SparkSession, source: str, paths: UpsertPaths,
-                           file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                           available_now: bool = True):
-    stream = file_stream(spark, source, SCREENINGS, file_glob, max_files_per_trigger)
-    return start_upsert(stream, SCREENING_KEY, SCREENING_ORDER, paths, screening_checks(),
-                        available_now)
+def start_screening_upsert(spark: SparkSession, source: str, paths: UpsertPaths, validate: bool = True,
+                           max_files_per_trigger: int | None = None, interval: str | None = None) -> list[StreamingQuery]:
+    """Keep each screening's latest version; with ``validate``, invalid rows are set aside."""
+    stream = file_stream(spark, source, SCREENINGS, max_files_per_trigger)
+    return start_upsert(stream, ["screening_id"], ["ingested_at"], paths, screening_checks() if validate else None, interval)
 
 
 def current_screenings_table(spark: SparkSession, paths: UpsertPaths) -> DataFrame:
-    return current_table(spark, paths, SCREENINGS, SCREENING_KEY, SCREENING_ORDER)
+    return current_screenings(kept_rows(spark, paths, SCREENINGS))
 
 
-def compact_screenings(spark: SparkSession, paths: UpsertPaths) -> int:
-    """Snapshot the current screenings so reads skip the older batches."""
-    return compact(spark, paths, SCREENINGS, SCREENING_KEY, SCREENING_ORDER)
+def group_rates_report(spark: SparkSession, paths: UpsertPaths) -> DataFrame:
+    """Race shares and reoffence rates as of the last micro-batch."""
+    return race_rates(kept_rows(spark, paths, SCREENINGS))
 
 
 def start_prediction_upsert(spark: SparkSession, source: str, paths: UpsertPaths,
-                            file_glob: str | None = None,
-                            max_files_per_trigger: int | None = None,
-                            available_now: bool = True):
-    stream = file_stream(spark, source, MODEL_PREDICTIONS, file_glob, max_files_per_trigger)
-    return start_upsert(stream, PREDICTION_KEY, PREDICTION_ORDER, paths, None, available_now)
+                            max_files_per_trigger: int | None = None, interval: str | None = None) -> list[StreamingQuery]:
+    """Keep each model's latest prediction per subject."""
+    stream = file_stream(spark, source, MODEL_PREDICTIONS, max_files_per_trigger)
+    return start_upsert(stream, PREDICTION_KEY, ["scored_at", "prediction_id"], paths, interval=interval)
 
 
 def current_predictions_table(spark: SparkSession, paths: UpsertPaths) -> DataFrame:
-    return current_table(spark, paths, MODEL_PREDICTIONS, PREDICTION_KEY, PREDICTION_ORDER)
+    return current_predictions(kept_rows(spark, paths, MODEL_PREDICTIONS))
+
+
+def prediction_di_report(spark: SparkSession, paths: UpsertPaths, data_dir: str) -> DataFrame:
+    """Each model's disparate impact as of the last micro-batch, with the subjects in ``data_dir``."""
+    return disparate_impact_of(kept_rows(spark, paths, MODEL_PREDICTIONS), spark, data_dir)
 
 
 def screening_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the screenings table into the current-screenings table."""
-    work = new_work_dir(spark, "screening_stream_ingest")
-    paths = UpsertPaths(os.path.join(work, "table"), os.path.join(work, "checkpoint"))
+    paths = _work_paths(spark, "screening_stream_ingest")
     await_all(start_screening_upsert(spark, table_files(data_dir, "screenings"), paths))
     return current_screenings_table(spark, paths)
 
 
 def prediction_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream stored predictions into the current-predictions table."""
-    work = new_work_dir(spark, "prediction_stream_ingest")
-    paths = UpsertPaths(os.path.join(work, "table"), os.path.join(work, "checkpoint"))
+    paths = _work_paths(spark, "prediction_stream_ingest")
     await_all(start_prediction_upsert(spark, table_files(data_dir, "model_predictions"), paths))
     return current_predictions_table(spark, paths)
 
 
-# --- live group rates of the screened cohort ----------------------------------
-
-def start_group_rates(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                      available_now: bool = True):
-    """Keep per-race cohort counts current as screening versions arrive."""
-    stream = file_stream(spark, source, SCREENINGS, file_glob, max_files_per_trigger)
-    in_cohort = exclusion_predicate(COHORT_EXCLUSIONS)
-    for column, lo, hi in COHORT_RANGES:
-        in_cohort = in_cohort & range_predicate(column, lo, hi)
-    in_cohort = F.coalesce(in_cohort, F.lit(False))
-    cells = cells_of(
-        cell(F.lit("total"), F.lit(False), in_cohort),
-        cell(F.concat(F.lit("race" + SEP), F.col("race")), F.col("two_year_recid") == 1,
-             in_cohort & F.col("race").isNotNull()))
-    return start_delta_counts(stream, SCREENING_KEY, SCREENING_ORDER, cells, target, checkpoint,
-                              available_now)
-
-
-def group_rates_report(spark: SparkSession, target: str) -> DataFrame:
-    """The race report from the maintained counts (same shape as the batch report)."""
-    if not path_exists(spark, os.path.join(target, "deltas")):
-        return spark.createDataFrame([], "grp string, n bigint, positives bigint, "
-                                         "share_pct double, outcome_rate_pct double")
-    totals = cell_totals(spark, target)
-    total = totals.where(F.col("cell") == "total").select(F.col("n").alias("_total"))
-    groups = totals.where(F.col("cell").startswith("race" + SEP)).where(F.col("n") > 0)
-    # ``total`` is a single row, so joining it is a broadcast lookup.
-    return groups.join(F.broadcast(total), F.lit(True)).select(
-        F.substring_index(F.col("cell"), SEP, -1).alias("grp"),
-        F.col("n").cast("long").alias("n"), F.col("positives").cast("long").alias("positives"),
-        percent("n", "_total").alias("share_pct"),
-        percent("positives", "n").alias("outcome_rate_pct"))
-
-
 def screening_stream_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Race shares and reoffence rates maintained over a screenings stream."""
-    work = new_work_dir(spark, "screening_stream_group_rates")
-    target = os.path.join(work, "counts")
-    start_group_rates(spark, table_files(data_dir, "screenings"), target,
-                      os.path.join(work, "checkpoint")).awaitTermination()
-    return group_rates_report(spark, target)
-
-
-# --- live disparate impact of model predictions -------------------------------
-
-def attribute_cells() -> Column:
-    """Cells a current prediction counts in, per preset protected attribute.
-
-    ``P`` cells mark that a model scored a dataset (so both attributes
-    are reported even with empty groups); ``G`` cells count predictions
-    with a label per group value, with the adverse ones as positives.
-    """
-    items = []
-    has_label = F.col("predicted_label").isNotNull()
-    for dataset, attrs in PRESET_ATTRIBUTES.items():
-        in_dataset = F.col("dataset") == F.lit(dataset)
-        for a in attrs:
-            base = F.concat_ws(SEP, F.col("model_name"), F.col("dataset"), F.lit(a.name))
-            items.append(cell(F.concat(F.lit("P" + SEP), base), F.lit(False), in_dataset))
-            items.append(cell(F.concat(F.lit("G" + SEP), base, F.lit(SEP), F.col(a.column)),
-                              F.col("predicted_label") == 1,
-                              in_dataset & has_label & F.col(a.column).isNotNull()))
-    return cells_of(*items)
-
-
-def start_prediction_di(spark: SparkSession, source: str, data_dir: str, target: str,
-                        checkpoint: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Keep per-group selection counts current as predictions arrive.
-
-    Subject attributes come from the subject tables of ``data_dir`` (a
-    stream-static join); a re-score withdraws the subject's earlier vote.
-    """
-    stream = file_stream(spark, source, MODEL_PREDICTIONS, file_glob, max_files_per_trigger)
-    subj = subjects(spark, data_dir).select("dataset", "subject_id", "race", "sex", "age_group")
-    rows = stream.join(subj, ["dataset", "subject_id"])
-    return start_delta_counts(rows, PREDICTION_KEY, PREDICTION_ORDER, attribute_cells(), target,
-                              checkpoint, available_now)
-
-
-def prediction_di_report(spark: SparkSession, target: str) -> DataFrame:
-    """Disparate impact per model, dataset and attribute from maintained counts."""
-    if not path_exists(spark, os.path.join(target, "deltas")):
-        return spark.createDataFrame(
-            [], "model_name string, dataset string, attribute string, unprivileged string, "
-                "privileged string, n_unprivileged bigint, n_privileged bigint, "
-                "rate_unprivileged double, rate_privileged double, disparate_impact double")
-    totals = cell_totals(spark, target).withColumn("_parts", F.split(F.col("cell"), SEP))
-    present = (totals.where((F.col("_parts")[0] == "P") & (F.col("n") > 0))
-                     .select(F.col("_parts")[1].alias("model_name"),
-                             F.col("_parts")[2].alias("dataset"),
-                             F.col("_parts")[3].alias("attribute")))
-    groups = totals.where(F.col("_parts")[0] == "G").select(
-        F.col("_parts")[1].alias("model_name"), F.col("_parts")[2].alias("dataset"),
-        F.col("_parts")[3].alias("attribute"), F.col("_parts")[4].alias("grp"),
-        "n", "positives")
-    roles = spark.createDataFrame(
-        [(d, a.name, a.unprivileged, a.privileged)
-         for d, attrs in PRESET_ATTRIBUTES.items() for a in attrs],
-        "dataset string, attribute string, unprivileged string, privileged string")
-    j = present.join(F.broadcast(roles), ["dataset", "attribute"]).join(
-        groups, ["model_name", "dataset", "attribute"], "left")
-    unpriv = F.col("grp") == F.col("unprivileged")
-    priv = F.col("grp") == F.col("privileged")
-    agg = j.groupBy("model_name", "dataset", "attribute", "unprivileged", "privileged").agg(
-        F.sum(F.when(unpriv, F.col("n")).otherwise(0)).cast("long").alias("n_unprivileged"),
-        F.sum(F.when(priv, F.col("n")).otherwise(0)).cast("long").alias("n_privileged"),
-        F.sum(F.when(unpriv, F.col("positives")).otherwise(0)).alias("_pu"),
-        F.sum(F.when(priv, F.col("positives")).otherwise(0)).alias("_pp"))
-    return agg.select(
-        "model_name", "dataset", "attribute", "unprivileged", "privileged", "n_unprivileged",
-        "n_privileged", ratio("_pu", "n_unprivileged").alias("rate_unprivileged"),
-        ratio("_pp", "n_privileged").alias("rate_privileged")).withColumn(
-        "disparate_impact", round2(F.try_divide(F.col("rate_unprivileged"),
-                                                F.col("rate_privileged"))))
+    """Race shares and reoffence rates over a stream of screenings."""
+    paths = _work_paths(spark, "screening_stream_group_rates")
+    await_all(start_screening_upsert(spark, table_files(data_dir, "screenings"), paths, validate=False))
+    return group_rates_report(spark, paths)
 
 
 def prediction_stream_di(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Disparate impact maintained over a stream of stored predictions."""
-    work = new_work_dir(spark, "prediction_stream_di")
-    target = os.path.join(work, "counts")
-    start_prediction_di(spark, table_files(data_dir, "model_predictions"), data_dir, target,
-                        os.path.join(work, "checkpoint")).awaitTermination()
-    return prediction_di_report(spark, target)
+    """Each model's disparate impact over a stream of stored predictions."""
+    paths = _work_paths(spark, "prediction_stream_di")
+    await_all(start_prediction_upsert(spark, table_files(data_dir, "model_predictions"), paths))
+    return prediction_di_report(spark, paths, data_dir)

@@ -1,11 +1,9 @@
-"""Streaming upsert: keep the latest version of each key.
-
-The stream is validated (bad rows go to a quarantine file sink), then a
-streaming aggregation keeps, per key, the row with the greatest order
-tuple in the state store; no watermark is used, so late rows are always
-applied.  Each micro-batch writes the rows whose key it touched to
-``<target>/changes/batch=<id>``; the current table is the latest row per
-key over all batches (``current_table``).
+"""Keeps the latest row of each key while rows stream in, in any order.
+
+A streaming aggregation holds each key's latest row in the state store. There is
+no watermark, so late rows always count. After each micro-batch the latest rows
+of the keys that it touched are written to a folder named by the batch, which a
+batch that runs again after a restart overwrites; no row is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -15,9 +13,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from equitab.operators.dedupe import latest_by_key
 from equitab.plans.ingest import split_valid
@@ -34,11 +31,9 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream, with a declared schema."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -46,58 +41,43 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
 
 @dataclass
 class UpsertPaths:
+    """The folder of the kept and the rejected rows, and the one of the stream's progress."""
+
     target: str
     checkpoint: str
 
     @property
-    def changes(self) -> str:
-        return os.path.join(self.target, "changes")
+    def rows(self) -> str:
+        return os.path.join(self.target, "rows")
 
     @property
     def quarantine(self) -> str:
         return os.path.join(self.target, "quarantine")
 
-    @property
-    def snapshots(self) -> str:
-        return os.path.join(self.target, "snapshots")
-
-
-def _trigger(writer, available_now: bool, interval: str | None):
-    return writer.trigger(availableNow=True) if available_now or not interval \
-        else writer.trigger(processingTime=interval)
-
 
 def start_upsert(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
                  paths: UpsertPaths, checks: list[tuple[str, Column]] | None = None,
-                 available_now: bool = True,
                  interval: str | None = None) -> list[StreamingQuery]:
-    """Start the upsert (and, with ``checks``, the quarantine) queries."""
+    """Start the upsert and, with ``checks``, the query that sets invalid rows aside.
+
+    Without an ``interval`` (like "1 minute") the queries end when all present rows are read.
+    """
     prefer_rocksdb_state(stream.sparkSession)
-    queries = []
-    valid = stream
+
+    def start(writer: DataStreamWriter, name: str) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", os.path.join(paths.checkpoint, name))
+        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+
+    queries, valid, rows = [], stream, paths.rows
     if checks:
         valid, invalid = split_valid(stream, checks)
-        q_writer = (invalid.writeStream.format("parquet")
-                    .option("path", paths.quarantine)
-                    .option("checkpointLocation", os.path.join(paths.checkpoint, "quarantine"))
-                    .outputMode("append"))
-        queries.append(_trigger(q_writer, available_now, interval).start())
-    columns = list(stream.columns)
-    carried = [c for c in columns if c not in keys]
-    rest = [c for c in carried if c not in order]
-    # max over a struct led by the order columns picks the newest version.
-    latest = (valid.groupBy(*keys)
-                   .agg(F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_latest"))
-                   .select(*keys, *[F.col("_latest")[c].alias(c) for c in carried])
-                   .select(*columns))
-    changes = paths.changes
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}"))
-
-    writer = (latest.writeStream.outputMode("update").foreachBatch(write_changes)
-              .option("checkpointLocation", os.path.join(paths.checkpoint, "upsert")))
-    queries.append(_trigger(writer, available_now, interval).start())
+        queries.append(start(invalid.writeStream.format("parquet").option("path", paths.quarantine), "quarantine"))
+
+    def write_rows(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(rows, f"batch={batch_id}"))
+
+    latest = latest_by_key(valid, keys, order).select(*stream.columns)
+    queries.append(start(latest.writeStream.outputMode("update").foreachBatch(write_rows), "upsert"))
     return queries
 
 
@@ -106,45 +86,6 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _latest_snapshot(spark: SparkSession, paths: UpsertPaths) -> int | None:
-    if not _exists(spark, paths.snapshots):
-        return None
-    found = spark.read.parquet(paths.snapshots).select("upto").distinct().collect()
-    return max((r["upto"] for r in found), default=None)
-
-
-def current_table(spark: SparkSession, paths: UpsertPaths, schema: T.StructType,
-                  keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The upserted table: the latest change per key.
-
-    Reads the newest compacted snapshot (if any) and only the change
-    batches written after it.
-    """
-    names = list(schema.names)
-    log = spark.read.parquet(paths.changes)
-    upto = _latest_snapshot(spark, paths)
-    if upto is not None:
-        snap = spark.read.parquet(paths.snapshots).where(F.col("upto") == F.lit(upto))
-        log = log.where(F.col("batch") > F.lit(upto)).select(*names).unionByName(
-            snap.select(*names))
-    return latest_by_key(log.select(*names), keys, order).select(*names)
-
-
-def compact(spark: SparkSession, paths: UpsertPaths, schema: T.StructType,
-            keys: Sequence[str], order: Sequence[str]) -> int:
-    """Write the latest row per key over all batches so far as a snapshot.
-
-    Later reads start from the snapshot instead of replaying every batch.
-    Returns the last batch id the snapshot covers.  Nothing is deleted;
-    the covered change batches can be removed by the operator afterwards.
-    """
-    upto = spark.read.parquet(paths.changes).agg(F.max("batch")).first()[0]
-    current = current_table(spark, paths, schema, keys, order)
-    current.write.mode("overwrite").parquet(os.path.join(paths.snapshots, f"upto={upto}"))
-    return upto
+def kept_rows(spark: SparkSession, paths: UpsertPaths, schema: T.StructType) -> DataFrame:
+    """The rows written so far; a key that several batches touched has one from each."""
+    return spark.read.schema(schema).parquet(os.path.join(paths.rows, "batch=*"))

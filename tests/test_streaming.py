@@ -58,35 +58,38 @@ def test_group_rates_survive_restart(spark, tmp_path):
     staged = chunked_copy("screenings", "sf0.01", str(tmp_path))
     names = sorted(os.listdir(staged))
     source = str(tmp_path / "source")
-    target, checkpoint = str(tmp_path / "counts"), str(tmp_path / "checkpoint")
-    arrive(staged, source, names[:3])
-    jobs.start_group_rates(spark, source, target, checkpoint,
-                           max_files_per_trigger=1).awaitTermination()
-    arrive(staged, source, names[3:])
-    jobs.start_group_rates(spark, source, target, checkpoint,
-                           max_files_per_trigger=2).awaitTermination()
-    got = rows_of_spark(jobs.group_rates_report(spark, target))
+    paths = UpsertPaths(str(tmp_path / "target"), str(tmp_path / "checkpoint"))
+    for part, files in ((names[:3], 1), (names[3:], 2)):
+        arrive(staged, source, part)
+        await_all(jobs.start_screening_upsert(spark, source, paths, validate=False, max_files_per_trigger=files))
+        want = recidivism.race_rates(spark.read.parquet(source))
+        assert rows_of_spark(jobs.group_rates_report(spark, paths)) == rows_of_spark(want)
     want = rows_of_spark(recidivism.recidivism_by_race(spark, data_dir("sf0.01")))
-    assert got == want
+    assert rows_of_spark(jobs.group_rates_report(spark, paths)) == want
 
 
 def test_prediction_di_survives_restart(spark, tmp_path):
     staged = chunked_copy("model_predictions", "sf0.01", str(tmp_path))
     names = sorted(os.listdir(staged))
     source = str(tmp_path / "source")
-    target, checkpoint = str(tmp_path / "counts"), str(tmp_path / "checkpoint")
+    paths = UpsertPaths(str(tmp_path / "target"), str(tmp_path / "checkpoint"))
     folder = data_dir("sf0.01")
-    arrive(staged, source, names[:4])
-    jobs.start_prediction_di(spark, source, folder, target, checkpoint,
-                             max_files_per_trigger=1).awaitTermination()
-    arrive(staged, source, names[4:])
-    jobs.start_prediction_di(spark, source, folder, target, checkpoint,
-                             max_files_per_trigger=1).awaitTermination()
-    got = rows_of_spark(jobs.prediction_di_report(spark, target))
+    for part in (names[:4], names[4:]):
+        arrive(staged, source, part)
+        await_all(jobs.start_prediction_upsert(spark, source, paths, max_files_per_trigger=1))
+    got = rows_of_spark(jobs.prediction_di_report(spark, paths, folder))
     want = rows_of_spark(predictions.prediction_disparate_impact(spark, folder))
     assert got == want
 
 
+def test_a_table_is_not_taken_for_its_neighbour(spark, sf0001, tmp_path):
+    """A copy kept beside the table, with other values, made up for the test."""
+    rows = spark.read.parquet(os.path.join(sf0001, "screenings.parquet"))
+    rows.write.parquet(str(tmp_path / "screenings.parquet"))
+    rows.selectExpr("* EXCEPT (screening_id)", "-screening_id AS screening_id").select(rows.columns).write.parquet(str(tmp_path / "screenings.parquet_old"))
+    assert jobs.screening_stream_ingest(spark, str(tmp_path)).where("screening_id < 0").isEmpty()
+
+
 def test_quarantine_receives_invalid_rows(spark, tmp_path):
     staged = chunked_copy("screenings", "odd", str(tmp_path), chunks=2)
     source = str(tmp_path / "source")
@@ -97,37 +100,3 @@ def test_quarantine_receives_invalid_rows(spark, tmp_path):
         spark.read.parquet(os.path.join(data_dir("odd"), "screenings.parquet")))
     quarantined = spark.read.parquet(paths.quarantine)
     assert quarantined.count() == invalid.count()
-
-
-def test_compaction_then_more_batches(spark, tmp_path):
-    staged = chunked_copy("screenings", "sf0.01", str(tmp_path), chunks=4)
-    names = sorted(os.listdir(staged))
-    source = str(tmp_path / "source")
-    paths = UpsertPaths(str(tmp_path / "target"), str(tmp_path / "checkpoint"))
-    arrive(staged, source, names[:2])
-    await_all(jobs.start_screening_upsert(spark, source, paths, max_files_per_trigger=1))
-    upto = jobs.compact_screenings(spark, paths)
-    assert upto == 1
-    arrive(staged, source, names[2:])
-    await_all(jobs.start_screening_upsert(spark, source, paths, max_files_per_trigger=1))
-    got = rows_of_spark(jobs.current_screenings_table(spark, paths))
-    want = rows_of_spark(ingest.screening_ingest(spark, data_dir("sf0.01")))
-    assert got == want
-
-
-def test_live_counts_compaction(spark, tmp_path):
-    from equitab.streaming.deltas import compact_counts
-    staged = chunked_copy("screenings", "sf0.01", str(tmp_path), chunks=4)
-    names = sorted(os.listdir(staged))
-    source = str(tmp_path / "source")
-    target, checkpoint = str(tmp_path / "counts"), str(tmp_path / "checkpoint")
-    arrive(staged, source, names[:2])
-    jobs.start_group_rates(spark, source, target, checkpoint,
-                           max_files_per_trigger=1).awaitTermination()
-    assert compact_counts(spark, target, jobs.SCREENING_KEY) == 1
-    arrive(staged, source, names[2:])
-    jobs.start_group_rates(spark, source, target, checkpoint,
-                           max_files_per_trigger=1).awaitTermination()
-    got = rows_of_spark(jobs.group_rates_report(spark, target))
-    want = rows_of_spark(recidivism.recidivism_by_race(spark, data_dir("sf0.01")))
-    assert got == want
