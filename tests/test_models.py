@@ -252,3 +252,13 @@ def test_knn_matches_brute_force_sql(spark, scale):
     folder = data_dir(scale)
     assert_same_rows(audits.knn_classify(spark, folder), duck_for(folder),
                      audits.KNN_CLASSIFY_SQL)
+
+
+def test_trees_get_vectors_in_packed_rows(spark):
+    rows = spark.createDataFrame([([float(i), 1.0], i, 1) for i in range(50)], "x array<double>, zeros long, ones long").coalesce(1)
+    split, coded = [(1, 0, 9.0)], np.zeros(2, bool)
+    packed = trees._dealt(rows, 3, {1: split}, coded, ["zeros", "ones"]).toPandas()
+    low, high = trees.route(np.array([[0.0, 1.0], [10.0, 1.0]]), split, coded)
+    assert low != high and sorted(zip(packed["tree"], packed["node"], packed["n"])) == [(0, 1, 50), (1, low, 10), (1, high, 40), (2, 1, 50)]
+    x, facts = trees._matrices(packed[packed["node"] == high], 2)
+    assert x[:, 0].tolist() == facts[:, 0].tolist() == list(range(10, 50)) and (facts[:, 1] == 1).all()
