@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from equitab.operators.models import (
     DecisionTreeClassifier, GaussianNaiveBayes, LogisticRegressionClassifier, NearestNeighbours,
     RandomForestClassifier, RandomFourierSVM, RealAdaBoost, trees)
+from equitab.operators.models.base import FittedClassifier
 from equitab.plans import audits, classify
 from equitab.plans.credit import applications, prepare_credit
 from equitab.plans.screening_model import FEATURES
@@ -262,3 +263,18 @@ def test_trees_get_vectors_in_packed_rows(spark):
     assert low != high and sorted(zip(packed["tree"], packed["node"], packed["n"])) == [(0, 1, 50), (1, low, 10), (1, high, 40), (2, 1, 50)]
     x, facts = trees._matrices(packed[packed["node"] == high], 2)
     assert x[:, 0].tolist() == facts[:, 0].tolist() == list(range(10, 50)) and (facts[:, 1] == 1).all()
+
+
+def test_audits_predict_equal_vectors_once(spark):
+    seen = []
+
+    class Sign(FittedClassifier):
+        features = ["f"]
+
+        def predict(self, df):
+            seen.append(df.count())
+            return df.withColumn("prediction", (F.col("f") > 0).cast("int"))
+
+    rows = spark.createDataFrame([(i, i % 2, i % 4 == 0, i % 2) for i in range(40)], "id long, f int, is_test boolean, label int")
+    got = audits.stacked_predictions(rows, [(1, "sign", None)], [Sign()], ["id"]).collect()
+    assert seen == [2] and sorted((r.id, r.prediction) for r in got) == [(i, i % 2) for i in range(40)]
