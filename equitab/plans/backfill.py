@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equitab.operators.models.base import per_vector
 from equitab.operators.models.saved import load_model, save_model
 from equitab.plans.audits import fit_suite, model_suite
 from equitab.plans.screening_model import FEATURES, LABEL, dated_matrix
@@ -31,7 +32,7 @@ def score_missing(spark: SparkSession, data_dir: str, model_dir: str) -> DataFra
     for _, name, _ in model_suite("screening_id"):
         done = scored.where(F.col("model_name") == name).select(F.col("subject_id").alias("screening_id"))
         left = rows.join(done, "screening_id", "left_anti")
-        parts.append(load_model(spark, f"{model_dir}/{name}").decide(left).select(
+        parts.append(per_vector(left, FEATURES, load_model(spark, f"{model_dir}/{name}").decide).select(
             F.lit(name).alias("model_name"), F.col("screening_id").alias("subject_id"), F.col("prediction").alias("predicted_label"), "score"))
     return reduce(DataFrame.unionByName, parts)
 
