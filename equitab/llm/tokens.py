@@ -2,8 +2,9 @@
 
 Byte-level BPE never merges over the start of a word that follows a single
 space or line break, so a text's ids are those of its words, one after another.
-Each task keeps the ids of the words it has seen, which is several times
-faster than encoding the texts, and gives the same ids.
+Each process keeps the ids of the words it has seen, which is several times
+faster than encoding the texts, and gives the same ids. Spark reuses its Python
+processes for other work, so the words are let go once no text has come for a while.
 """
 
 from __future__ import annotations
@@ -12,13 +13,17 @@ import functools
 import os
 import re
 import struct
+import threading
+import time
 from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-#: Most words that a task remembers (about 200 bytes each).
+#: Most words that a process remembers (about 200 bytes each).
 MOST_WORDS = 1_000_000
+#: Seconds without texts after which it forgets them.
+IDLE = 3.0
 #: Only in texts without such runs and ends does every white-space character stand alone between words.
 _RUN = re.compile(r"\s\s|\s\Z")
 _LONE = re.compile(r"(?<=\S) (?=\S)")
@@ -56,6 +61,19 @@ class Encoder:
         self.line_break = self.plain("\n")
         self.words = _Words(self._learn, {})
         self.marks = {"": b""}
+        self.used, self.watch = 0.0, None
+
+    def _forget_when_idle(self, after: float = IDLE) -> None:
+        self.watch = threading.Timer(after, self._check_idle)
+        self.watch.daemon = True
+        self.watch.start()
+
+    def _check_idle(self) -> None:
+        left = self.used + IDLE - time.monotonic()
+        if left > 0:
+            self._forget_when_idle(left)
+        else:
+            self.watch, self.words = None, _Words(self._learn, {})
 
     def plain(self, text: str) -> bytes:
         """Ids straight from the tokenizer."""
@@ -77,6 +95,9 @@ class Encoder:
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
+        self.used = time.monotonic()
+        if self.watch is None:
+            self._forget_when_idle()
         out = []
         for text in texts:
             if not text:

@@ -4,13 +4,14 @@ import hashlib
 import math
 import os
 import random
+import time
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 import numpy as np
 import pytest
 
-from equitab.llm import chat, direct_codes, packing, quality, vectors, warc
+from equitab.llm import chat, direct_codes, packing, quality, tokens, vectors, warc
 from equitab.llm.queries import chat_round_trip
 from equitab.llm.tables import new_work_dir
 from equitab.llm.tokens import encoder
@@ -207,3 +208,14 @@ def test_chat_examples(spark):
     replies = Counter(i for i, _, role, _ in rows if role == "assistant")
     examples = chat.chat_examples(frame).collect()
     assert all(sum(x.conv_id == c for x in examples) >= n for c, n in replies.items())
+
+
+def test_the_encoder_forgets_its_words_when_no_texts_come(monkeypatch):
+    monkeypatch.setattr(tokens, "IDLE", 0.2)
+    encode = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_FILE))
+    first = encode(["some words to keep"])
+    assert encode.words
+    deadline = time.monotonic() + 10
+    while encode.words and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not encode.words and encode(["some words to keep"]) == first
