@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equitab.llm.tables import if_small, stored
+from equitab.llm.words import mix
 
 #: Words that a passage must have to count as repeated: twice as many as four 16-bit word codes fill.
 PASSAGE = 8
-#: Characters of html whose passages are compared in one task; larger hosts are dealt into several.
+#: Characters of html that one task holds; larger hosts are dealt into lots, which then compare their passages.
 GROUP_CHARS = 16_000_000
 
 #: Elements whose content is no text of the page.
@@ -130,36 +131,43 @@ def _streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["words", "parts", "sizes"]).assign(host=batch["host"].to_numpy(), deal=batch["deal"].to_numpy())
 
 
-def repeated(words: np.ndarray, pages: np.ndarray) -> np.ndarray:
-    """Which words stand in a passage of PASSAGE words that another page has as well."""
-    hit = np.zeros(len(words), dtype=bool)
+def passages(words: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """44-bit hashes of the runs of PASSAGE words that lie within a page, and where they start."""
     n = len(words) - PASSAGE + 1
-    if n < 2:
-        return hit
+    if n < 1:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     wide = words.astype(np.uint64)
     four = wide[:-3] | wide[1:-2] << np.uint64(16) | wide[2:-1] << np.uint64(32) | wide[3:] << np.uint64(48)
-    _, rank = np.unique(four, return_inverse=True)
-    suffix = rank[:n].astype(np.uint64) << np.uint64(32) | rank[4:n + 4].astype(np.uint64)
-    inside = pages[:n] == pages[PASSAGE - 1:]
-    starts = np.nonzero(inside)[0]
-    order = starts[np.argsort(suffix[starts], kind="stable")]
-    if not len(order):
-        return hit
-    first = np.concatenate([[True], suffix[order][1:] != suffix[order][:-1]])
-    run = np.cumsum(first) - 1
-    page = pages[order]
-    least, most = np.minimum.reduceat(page, np.nonzero(first)[0]), np.maximum.reduceat(page, np.nonzero(first)[0])
+    starts = np.flatnonzero(pages[:n] == pages[PASSAGE - 1:])
+    return mix(mix(four[starts]) + four[starts + 4]) >> np.uint64(20), starts
+
+
+def repeated(words: np.ndarray, pages: np.ndarray, elsewhere: np.ndarray = np.zeros(0, np.uint64)) -> np.ndarray:
+    """Which words stand in a passage that another page has as well: one of these pages, or one with the passages ``elsewhere``."""
+    hashes, starts = passages(words, pages)
+    if not len(starts):
+        return np.zeros(len(words), dtype=bool)
+    order = np.argsort(hashes, kind="stable")
+    hashes, starts = hashes[order], starts[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    page = pages[starts]
+    several = (np.minimum.reduceat(page, first) != np.maximum.reduceat(page, first)) | np.isin(hashes[first], elsewhere)
+    found = starts[np.repeat(several, np.diff(np.append(first, len(starts))))]
     edges = np.zeros(len(words) + 1, dtype=np.int64)
-    found = order[(least != most)[run]]
     edges[found] += 1
     edges[found + PASSAGE] -= 1
     return np.cumsum(edges[:-1]) > 0
 
 
-def _coverage(group: pd.DataFrame) -> pd.DataFrame:
-    """Words and repeated words of each container among some pages of a host."""
+def _laid_out(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The words of some pages end to end, and the number of each word's page."""
     words = [np.frombuffer(w, dtype=np.uint16) for w in group["words"]]
-    hit = repeated(np.concatenate(words), np.repeat(np.arange(len(words)), [len(w) for w in words]))
+    return np.concatenate(words), np.repeat(np.arange(len(words)), [len(w) for w in words])
+
+
+def _coverage(group: pd.DataFrame, elsewhere: np.ndarray = np.zeros(0, np.uint64)) -> pd.DataFrame:
+    """Words and repeated words of each container among some pages of a host."""
+    hit = repeated(*_laid_out(group), elsewhere)
     sizes = np.concatenate(group["sizes"].to_numpy()).astype(np.int64)
     parts = np.concatenate(group["parts"].to_numpy())
     counts = np.add.reduceat(np.append(hit, False).astype(np.int64), np.cumsum(sizes) - sizes) if len(sizes) else sizes
@@ -167,14 +175,48 @@ def _coverage(group: pd.DataFrame) -> pd.DataFrame:
         ["host", "part"], as_index=False).sum()
 
 
+def _in_other_lots(streams: DataFrame, large: DataFrame) -> DataFrame:
+    """For each lot (host, deal) of a large host, its passages that other lots of the host have as well."""
+    def own(group: pd.DataFrame) -> pd.DataFrame:
+        deals = np.uint64(group["deals"].iloc[0])
+        hashes = np.unique(passages(*_laid_out(group))[0])
+        rows = []
+        for share in np.unique(hashes % deals):  # ascending quotients are close together: their steps mostly fit 4 bytes
+            steps = np.diff(hashes[hashes % deals == share] // deals, prepend=np.uint64(0))
+            wide = bool(steps.max() >> np.uint64(32))
+            rows.append((group["host"].iloc[0], group["deal"].iloc[0], int(deals), int(share), wide, steps.astype(np.uint64 if wide else np.uint32).tobytes()))
+        return pd.DataFrame(rows, columns=["host", "deal", "deals", "share", "wide", "steps"])
+
+    def common(group: pd.DataFrame) -> pd.DataFrame:
+        lots = [np.cumsum(np.frombuffer(s, np.uint64 if w else np.uint32), dtype=np.uint64) for s, w in zip(group["steps"], group["wide"])]
+        quotients, lots_with = np.unique(np.concatenate(lots), return_counts=True)
+        several, deals, share = quotients[lots_with > 1], np.uint64(group["deals"].iloc[0]), np.uint64(group["share"].iloc[0])
+        return group[["host", "deal"]].assign(passages=[(lot[np.isin(lot, several)] * deals + share).tobytes() for lot in lots])
+
+    shares = streams.join(large, "host").groupBy("host", "deal").applyInPandas(
+        own, "host string, deal int, deals long, share long, wide boolean, steps binary")
+    return shares.groupBy("host", "share").applyInPandas(common, "host string, deal int, passages binary")
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
     """For each host of ``pages`` (page_id, host, html) with a template: host, and the containers that belong to it."""
     sizes = pages.groupBy("host").agg(F.sum(F.coalesce(F.length("html"), F.lit(0))).alias("chars")).where(F.col("chars") > GROUP_CHARS)
     large, _ = if_small(stored(sizes.select("host", F.ceil(F.col("chars") / GROUP_CHARS).alias("deals")), "large-hosts"))
     dealt = pages.join(large, "host", "left").select(
-        "host", "html", F.pmod(F.xxhash64("page_id"), F.coalesce("deals", F.lit(1))).cast("int").alias("deal"))
-    streams = dealt.mapInPandas(_streams, "words binary, parts array<string>, sizes array<int>, host string, deal int")
-    counts = streams.where(F.length("words") > 0).groupBy("host", "deal").applyInPandas(_coverage, "host string, part string, n_words long, n_repeated long")
+        "host", "html", F.pmod(F.xxhash64("page_id"), F.coalesce("deals", F.lit(1))).cast("int").alias("deal"), F.col("deals").isNotNull().alias("large"))
+
+    def counted(pages: DataFrame) -> DataFrame:
+        return pages.mapInPandas(_streams, "words binary, parts array<string>, sizes array<int>, host string, deal int").where(F.length("words") > 0)
+
+    def covered(group: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        return _coverage(group, np.frombuffer(b"".join(others["passages"]), np.uint64))
+
+    schema = "host string, part string, n_words long, n_repeated long"
+    counts = counted(dealt.where("NOT large")).groupBy("host", "deal").applyInPandas(lambda group: _coverage(group), schema)
+    if not large.isEmpty():
+        streams = stored(counted(dealt.where("large")), "page-words")
+        others = _in_other_lots(streams, large).groupBy("host", "deal")
+        counts = counts.union(streams.groupBy("host", "deal").cogroup(others).applyInPandas(covered, schema))
     parts = counts.groupBy("host", "part").agg(F.sum("n_words").alias("n_words"), F.sum("n_repeated").alias("n_repeated"))
     template = (2 * F.col("n_repeated") >= F.col("n_words")) & ~F.col("part").rlike(r"^(article|main|body)?(\.|$)")
     # The container with the most text of its own holds the articles, even where many are copies.

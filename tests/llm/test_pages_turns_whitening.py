@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from equitab.llm import main_text as main_text_module
 from equitab.llm.main_text import PASSAGE, extract_main_text, host_templates, main_text, repeated
 from equitab.llm.turn_repair import NEXT, Lattice, repair_conversations
 from equitab.llm.whitening import count_above, leading_eigenvectors, whiten
@@ -117,3 +118,14 @@ def test_main_text(spark):
     assert got[7].n_chars == len(got[7].text) > 0 and (got[8].text, got[9].text, got[8].n_chars) == ("", "", 0)
     assert [tuple(r) for r in host_templates(frame.where("page_id < 7").selectExpr("page_id", "'h' AS host", "html")).collect()] == [("h", ["div.teaser"])]
     assert not extract_main_text(frame.limit(0)).collect()
+
+
+def test_a_host_gives_the_same_template_however_many_lots_it_is_dealt_into(spark, monkeypatch):
+    # Made-up pages: each notice stands on two pages only, which lots of few pages seldom hold both.
+    notice = lambda i: " ".join(f"notice{i // 2}word{j}" for j in range(20))
+    own = lambda i: " ".join(f"page{i}word{j}" for j in range(60))
+    pages = [(i, "h", f"<div class='x'>{notice(i)}</div><div class='y'>{own(i)}</div>") for i in range(40)]
+    frame = spark.createDataFrame(pages, "page_id long, host string, html string")
+    whole = [tuple(r) for r in host_templates(frame).collect()]
+    monkeypatch.setattr(main_text_module, "GROUP_CHARS", 3000)
+    assert whole == [("h", ["div.x"])] == [tuple(r) for r in host_templates(frame).collect()]
