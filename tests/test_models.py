@@ -278,3 +278,15 @@ def test_audits_predict_equal_vectors_once(spark):
     rows = spark.createDataFrame([(i, i % 2, i % 4 == 0, i % 2) for i in range(40)], "id long, f int, is_test boolean, label int")
     got = audits.stacked_predictions(rows, [(1, "sign", None)], [Sign()], ["id"]).collect()
     assert seen == [2] and sorted((r.id, r.prediction) for r in got) == [(i, i % 2) for i in range(40)]
+
+
+def test_trees_grown_together_get_their_vectors_once(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("double(id % 100) AS a", "double(id * 7 % 31) AS b", "int(id % 3 = 0) AS y")
+    dealt, deal = [], trees._dealt
+    monkeypatch.setattr(trees, "_dealt", lambda *a: dealt.append(deal(*a)) or dealt[-1])
+    together = RandomForestClassifier(trees=6).fit(rows, ["a", "b"], "y")
+    assert dealt[0].select("tree").distinct().count() < 6
+    monkeypatch.setattr(trees, "TOGETHER", 1)
+    alone = RandomForestClassifier(trees=6).fit(rows, ["a", "b"], "y")
+    grown = [sorted((r["tree"], *map(bytes, r[2:])) for r in model.nodes.collect()) for model in (together, alone)]
+    assert grown[0] == grown[1] and [t[0] for t in grown[0]] == list(range(6))
