@@ -290,3 +290,19 @@ def test_trees_grown_together_get_their_vectors_once(spark, monkeypatch):
     alone = RandomForestClassifier(trees=6).fit(rows, ["a", "b"], "y")
     grown = [sorted((r["tree"], *map(bytes, r[2:])) for r in model.nodes.collect()) for model in (together, alone)]
     assert grown[0] == grown[1] and [t[0] for t in grown[0]] == list(range(6))
+
+
+def test_boosting_rounds_take_a_task_a_core(spark):
+    rows = spark.range(0, 4000, 1, 64).selectExpr("double(id % 100) AS a", "double(id * 7 % 31) AS b", "int(id % 3 = 0) AS y")
+    context, before = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        context.setJobGroup("boosting", "boosting")
+        assert RealAdaBoost(rounds=3).fit(rows, ["a", "b"], "y").rounds == 3
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    tracker = context.statusTracker()
+    last = sorted(tracker.getJobIdsForGroup("boosting"))[-2:]
+    stages = [tracker.getStageInfo(stage) for job in last for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(s.numCompletedTasks for s in stages if s) <= context.defaultParallelism
