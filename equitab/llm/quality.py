@@ -21,6 +21,8 @@ from equitab.llm.words import WordHasher, pieces, text_bytes
 
 #: Labelled documents that a fit uses at most, chosen by a hash of their ids.
 MOST_TRAINING_DOCS = 6_000
+#: Bytes of text scored at once; the work arrays take about 15 times as much.
+SCORED_BYTES = 1 << 20
 _KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"()?-", b"!#$%&*+/<=>@[\\]^_`{|}~", bytes(range(128, 256))]
 N_FEATURES = len(_KINDS) + 5
 
@@ -169,14 +171,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINING_DO
     return fit_lines(x, first, np.array([r.label for r in rows]))
 
 
+def text_scores(batch: pa.RecordBatch, column: str, model: LineModel, hasher: WordHasher) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The batch in parts of little text, each with its texts' scores."""
+    for table in pieces(batch, column, SCORED_BYTES):
+        part = table.to_batches()[0]
+        yield part, model.scores(*line_features(part.column(column), hasher))
+
+
 def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
     """``docs`` with ``score``, the probability from 0 to 1 that the text is good; a null text counts as an empty one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            for table in pieces(batch, "_text"):
-                part = table.to_batches()[0]
-                scores = model.scores(*line_features(part.column("_text"), hasher))
+            for part, scores in text_scores(batch, "_text", model, hasher):
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(scores, pa.float64())], [*names, "score"])
 
     docs = docs.drop("score")

@@ -5,10 +5,12 @@ import math
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from equitab.llm import chat, direct_codes, packing, quality, tokens, vectors, warc
@@ -219,3 +221,21 @@ def test_the_encoder_forgets_its_words_when_no_texts_come(monkeypatch):
     while encode.words and time.monotonic() < deadline:
         time.sleep(0.05)
     assert not encode.words and encode(["some words to keep"]) == first
+
+
+def test_scoring_takes_little_memory():
+    line = "Some words of a line, number %d.\n"  # made up for the test
+    texts = pa.array(["".join(line % (i * j) for j in range(60)) for i in range(2000)])
+    n = quality.N_FEATURES
+    model = quality.LineModel(np.zeros(n), np.ones(n), np.linspace(-1, 1, 3 * n + 1), np.array([0.3, 0.2]))
+    hasher = quality.WordHasher()
+    tracemalloc.start()
+    try:
+        scores = np.concatenate([s for _, s in quality.text_scores(pa.RecordBatch.from_arrays([texts], ["text"]), "text", model, hasher)])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(scores) == 2000
+    assert peak < 40 << 20, peak >> 20
+    whole = model.scores(*quality.line_features(texts, hasher))
+    assert np.allclose(scores, whole, atol=1e-12)
