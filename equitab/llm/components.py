@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equitab.llm.tables import stored
@@ -13,12 +13,15 @@ from equitab.llm.tables import stored
 BLOCK, MOST_BLOCKS = 64, 64
 
 
-def block_pairs(members: DataFrame, group: str, member: str) -> DataFrame:
+def block_pairs(members: DataFrame, group: str, member: str, blocks: Column | None = None) -> DataFrame:
     """Deal each group's members into blocks, and repeat them so that any two blocks meet at one (group, low, high).
 
-    ``left`` marks the members that belong to the lower block.
+    ``left`` marks the members that belong to the lower block. ``blocks`` is an aggregate over
+    a group's members that gives its number of blocks.
     """
-    sizes = members.groupBy(group).agg(F.least(F.ceil(F.count("*") / BLOCK), F.lit(MOST_BLOCKS)).cast("int").alias("blocks"))
+    if blocks is None:
+        blocks = F.least(F.ceil(F.count("*") / BLOCK), F.lit(MOST_BLOCKS))
+    sizes = members.groupBy(group).agg(blocks.cast("int").alias("blocks"))
     dealt = members.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(member), "blocks").cast("int"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return met.select(*members.columns, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),

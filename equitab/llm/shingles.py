@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import exp, lgamma, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ MEETING_COST = 100
 SAMPLE = 48
 #: Bytes of index entries behind one owner.
 OWNER_BYTES = 16 << 20
+#: About the most sets, and bytes of sets, in a block; two blocks are compared at once.
+BLOCK_SETS, BLOCK_BYTES = 1024, 8 << 20
 
 
 def shingle_sets(texts: pa.Array, k: int, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +72,16 @@ class Band:
     spare: int
 
 
+def _empty_meetings(size: int, segments: int, spare: int) -> float:
+    """About how often two unrelated sets index the same empty segment, when ``spare`` empty ones of each are left out."""
+    empty = spare + 1
+    if empty >= segments:
+        return 0.0
+    ways = lgamma(segments + 1) - lgamma(empty + 1) - lgamma(segments - empty + 1)
+    over = exp(min(0.0, ways + size * log1p(-empty / segments)))  # share of sets with more empty segments than are spared
+    return over**2 * empty**2 / ((2 * empty - 1) * segments)  # the first of them is indexed, which is an early one
+
+
 def make_bands(sizes: dict[int, int], percent: int) -> list[Band]:
     """Bands up to the largest size, each with its cheapest segments.
 
@@ -88,8 +101,7 @@ def make_bands(sizes: dict[int, int], percent: int) -> list[Band]:
             segments = differ + 1 - loose + spare
             inside = low / segments
             empty = np.exp(-inside)
-            over = min(1.0, segments * empty / (spare + 1)) ** (spare + 1)  # about the share of sets with more empty segments than are spared
-            meet = over**2 * empty**2 * (segments - loose) + (1 + inside) ** 2 * empty**2 * loose
+            meet = _empty_meetings(low, segments, spare) if not loose else empty**2 * (segments - loose) + (1 + inside) ** 2 * empty**2 * loose
             return n * (segments + loose * inside) + MEETING_COST * n * n / 2 * meet
 
         plans = [(loose, 0) for loose in range((differ + 1) // 2 + 1)] + [(0, differ * share // 100 + 1) for share in (0, 2, 5, 10, 20)]
@@ -180,26 +192,45 @@ def _plausible(percent: int):
     return run
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles any two of the sets share; what a set has in common with itself isn't complete.
+
+    Shingles of many sets are counted by a matrix product, those of few sets pair by pair.
+    """
+    n = len(sets)
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(n), [len(s) for s in sets])
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    often = counts > max(1, n // 16)
+    common = np.zeros((n, n), np.float32)
+    later = np.cumsum(counts)[column] - np.arange(len(column)) - 1  # entries of the same shingle that follow
+    at, step = np.flatnonzero(~often[column] & (later > 0)), 1
+    while len(at):
+        np.add.at(common.reshape(-1), row[at] * n + row[at + step], np.float32(1))
+        step += 1
+        at = at[later[at] >= step]
+    common += common.T
+    kept = often[column]
+    row, column = row[kept], (np.cumsum(often) - 1)[column[kept]]
+    for low in range(0, int(often.sum()), 1024):
+        a, b = np.searchsorted(column, [low, low + 1024])
+        part = np.zeros((n, 1024), np.float32)
+        part[row[a:b], column[a:b] - low] = 1
+        common += part @ part.T
+    return common
+
+
 def _compare(percent: int):
     def run(group: pa.Table) -> pa.Table:
         """Links between the members of two blocks, as few as connect them."""
         sets = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
-        sizes = np.array([len(s) for s in sets])
-        tokens, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        row, shared = np.repeat(np.arange(len(sets)), sizes), counts > 1
-        number = np.cumsum(shared) - 1
-        kept = shared[column]
-        row, column = row[kept], number[column[kept]]
-        order = np.argsort(column, kind="stable")
-        row, column = row[order], column[order]
-        common = np.zeros((len(sets), len(sets)), np.float32)
-        for low in range(0, int(shared.sum()), 4096):
-            a, b = np.searchsorted(column, [low, low + 4096])
-            part = np.zeros((len(sets), 4096), np.float32)
-            part[row[a:b], column[a:b] - low] = 1
-            common += part @ part.T
-        both = common.astype(np.int64)
-        links = spanning_links(100 * both >= percent * (sizes[:, None] + sizes[None] - both))
+        sizes, common = np.array([len(s) for s in sets]), shared_counts(sets)
+        near = np.zeros(common.shape, bool)
+        for i, both in enumerate(common):
+            both = both.astype(np.int64)
+            near[i] = 100 * both >= percent * (sizes[i] + sizes - both)
+        links = spanning_links(near)
         ids = group.column("id").to_pylist()
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
@@ -284,7 +315,8 @@ def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90, sift: bool
     wanted, _ = if_small(groups.select(F.col("node").alias("doc_id")))
     members = docs.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(over_sets(keep), "id long, shingles binary").where("length(shingles) > 0")
     members = stored(members.join(groups.withColumnRenamed("node", "id"), "id"), "group-members")
-    links = block_pairs(members, "component", "id").groupBy("component", "low", "high").applyInArrow(_compare(percent), "a long, b long")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.length("shingles")) / BLOCK_BYTES))
+    links = block_pairs(members, "component", "id", blocks).groupBy("component", "low", "high").applyInArrow(_compare(percent), "a long, b long")
     linked = components(links).select(F.col("node").alias("first_id"), "component")
     known = first_ids.distinct().join(linked, "first_id", "left").select("doc_id", F.coalesce("component", "first_id").alias("component_id"))
     return measured.join(known, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from equitab.llm import decontamination, lines, shingles, substrings
@@ -63,6 +64,25 @@ def test_similar_documents(docs, k, percent, sift):
     assert got == {i: (len(sets[i]), root[i]) for i in texts} and len(set(root.values())) < len(root)
 
 
+def test_unrelated_sets_rarely_meet():
+    """Among a million texts of like size, few meet only because a segment has nothing of either."""
+    rng = np.random.default_rng(3)
+    for size in (60, 250, 1200):
+        (band,) = [b for b in shingles.make_bands({size: 1_000_000}, 90) if b.low <= size <= b.high]
+        held = np.zeros((40_000, band.segments), bool)
+        for _ in range(size):
+            held[np.arange(len(held)), rng.integers(0, band.segments, len(held))] = True
+        assert np.mean((~held).sum(axis=1) > band.spare) < 0.003
+
+
+def test_shared_counts():
+    """Shingles that many sets hold and those that only few hold are all counted."""
+    rng = np.random.default_rng(5)
+    sets = [np.unique(np.concatenate([rng.choice(50, 30, False), rng.integers(50, 3000, 60)])).astype(np.uint64) for _ in range(100)]
+    got = shingles.shared_counts(sets)
+    assert all(got[i, j] == len(np.intersect1d(sets[i], sets[j])) for i in range(100) for j in range(100) if i != j)
+
+
 def test_repeated_lines(docs):
     frame, texts = docs
     got = {r.doc_id: (r.n_lines, r.n_dropped, r.text or "", r.key, r.n_words) for r in lines.dedup_lines(frame, 30, 5).collect()}
