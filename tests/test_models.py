@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from equitab.operators.models import (
     DecisionTreeClassifier, GaussianNaiveBayes, LogisticRegressionClassifier, NearestNeighbours,
-    RandomForestClassifier, RandomFourierSVM, RealAdaBoost, trees)
+    RandomForestClassifier, RandomFourierSVM, RealAdaBoost, neighbours, trees)
 from equitab.operators.models.base import FittedClassifier
 from equitab.plans import audits, classify
 from equitab.plans.credit import applications, prepare_credit
@@ -280,6 +280,31 @@ def test_audits_predict_equal_vectors_once(spark):
     assert seen == [2] and sorted((r.id, r.prediction) for r in got) == [(i, i % 2) for i in range(40)]
 
 
+def test_audits_count_equal_rows(spark):
+    class Sign(FittedClassifier):
+        features = ["f"]
+
+        def predict(self, df):
+            return df.withColumn("prediction", (F.col("f") > 0).cast("int"))
+
+    rows = spark.range(400).selectExpr("int(id % 2) AS f", "id % 4 = 0 AS is_test", "int(id % 2) AS label", "IF(id % 8 < 4, 'a', NULL) AS grp")
+    got = audits.stacked_predictions(rows, [(1, "sign", None)], [Sign()], ["grp"]).collect()
+    assert sorted((r.is_test, r.prediction, r.grp or "", r._n_rows) for r in got) == [
+        (False, 0, "", 50), (False, 0, "a", 50), (False, 1, "", 100), (False, 1, "a", 100), (True, 0, "", 50), (True, 0, "a", 50)]
+
+
+def test_smallest_keys_of_common_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "COMMON_ROWS", 20)
+    keys = {1.0: [7 * i % 1000 - 300 for i in range(1000)], 2.0: [5] * 50, 3.0: [None, *range(100)], 4.0: [9, 8], 5.0: [3, 3, 3, *range(4, 90)]}
+    rows = spark.createDataFrame([([x], key, 1) for x, found in keys.items() for key in found], "x array<double>, key long, y int")
+    got = {x: [] for x in keys}
+    for r in neighbours.smallest_keys(rows, 3).collect():
+        got[r.x[0]].append(r.key)
+    first = lambda found: sorted(found, key=lambda key: (key is not None, key))[:3]
+    assert {x: first(found) for x, found in got.items()} == {x: first(found) for x, found in keys.items()}
+    assert all(len(found) <= 3 for found in got.values())
+
+
 def test_trees_grown_together_get_their_vectors_once(spark, monkeypatch):
     rows = spark.range(300).selectExpr("double(id % 100) AS a", "double(id * 7 % 31) AS b", "int(id % 3 = 0) AS y")
     dealt, deal = [], trees._dealt
