prediction_error_rates_by_group: pair predictions with subjects once

Symptom: The audit shuffled 285 MB and read back 379 MB for 0.09 GB of input.
Evidence: The plan joined predictions with their subjects three times, as the error counts and two steps of the ranking each needed other columns, and it carried prediction columns that no step used.
Fix: The pairs are written once and read by both parts, the sums per score are shared within the ranking, and only the needed prediction columns are shuffled. The calibration audit shares the last two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 839 -> 585 s, shuffle 2.74 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.45 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 386 -> 303 MB; at 6 GB of input CPU 2929 -> 1761 s, shuffle 15.29 -> 7.78 GB, spill 0.19 -> 0.00 GB, read 4.08 -> 2.68 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 839 -> 629 s, shuffle 2.74 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.45 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 386 -> 303 MB.

@@ -8,6 +8,8 @@ subject row; AQE splits a skewed subject key on the prediction side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +44,9 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_predictions")
 
 
-def current_predictions(preds: DataFrame) -> DataFrame:
-    """Per (model, dataset, subject): greatest scored_at, then prediction_id."""
-    return latest_by_key(preds, PREDICTION_KEY, ["scored_at", "prediction_id"])
+def current_predictions(preds: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per (model, dataset, subject): greatest scored_at, then prediction_id; with ``columns``, only those are carried."""
+    return latest_by_key(preds, PREDICTION_KEY, ["scored_at", "prediction_id"], columns)
 
 
 def distinct_predictions(preds: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Error, calibration and cut-off audits against pandas."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from equitab.plans import error_audits
 from equitab.plans.predictions import attach_predictions
 from equitab.plans.recidivism import cohort_screen
-from equitab.sources.tables import read_table
+from equitab.sources.tables import SCHEMAS, read_table
 
 COLUMNS = {"screenings": ["race", "sex"], "credit_applications": ["age_group", "sex"]}
 
@@ -55,3 +57,39 @@ def test_cutoffs(spark, sf001):
             assert row[f"n_{side}"] == own.sum() and row[f"rate_{side}"] == pytest.approx(flagged[own].mean())
             assert row[f"fpr_{side}"] == pytest.approx(flagged[own & ~again].mean())
             assert row[f"fnr_{side}"] == pytest.approx((~flagged[own & again]).mean())
+
+
+def save(spark, folder, name, columns, rows):
+    """Write a table with its whole schema; columns that aren't given are NULL."""
+    rows = [dict(zip(columns.split(), row, strict=True)) for row in rows]
+    table = spark.createDataFrame([tuple(row.get(f.name) for f in SCHEMAS[name].fields) for row in rows], SCHEMAS[name])
+    table.write.parquet(str(folder / f"{name}.parquet"))
+
+
+@pytest.fixture(scope="module")
+def odd_rows(spark, tmp_path_factory):
+    """Made-up rows: later versions, missing groups, labels, scores and model names, and an unknown subject."""
+    folder, old, new = tmp_path_factory.mktemp("odd"), datetime(2020, 1, 1), datetime(2020, 1, 2)
+    save(spark, folder, "credit_applications", "application_id", [])
+    save(spark, folder, "screenings", "screening_id ingested_at race sex two_year_recid", [
+        (1, old, "B", "F", 0), (1, new, "A", "F", 1), (1, new, "A", "F", 1), (2, new, "A", "F", 0), (3, new, "A", None, 1),
+        (4, new, "A", None, 0), (5, new, None, "F", 1), (6, new, "A", "F", None)])
+    save(spark, folder, "model_predictions", "prediction_id model_name dataset subject_id predicted_label score scored_at", [
+        (i, model, "screenings", subject, label, score, at) for i, (model, subject, label, score, at) in enumerate([
+            ("m", 1, 1, 0.9, new), ("m", 2, 0, 0.99, old), ("m", 2, 1, 0.4, new), ("m", 3, 0, 0.4, new), ("m", 4, 0, None, new),
+            ("m", 5, None, 0.1, new), ("m", 6, 1, 0.5, new), ("m", 99, 1, 0.2, new), (None, 1, 1, 0.3, new), (None, 2, 0, 0.2, new)])])
+    return str(folder)
+
+
+def shuffles_by_score(result):
+    """How often the plan that ran dealt rows out by their score."""
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return sum(line.lstrip(" :+-").startswith("Exchange hashpartitioning(") and "score" in line for line in plan.splitlines())
+
+
+def test_error_rates_of_odd_rows(spark, odd_rows):
+    result = error_audits.prediction_error_rates_by_group(spark, odd_rows)
+    got = {(r.model_name, r.attribute, r.grp): (r.tp, r.fp, r.tn, r.fn, r.auc) for r in result.collect()}
+    assert got == {("m", "race", "A"): (1, 1, 1, 1, 0.75), ("m", "sex", "F"): (1, 1, 0, 0, 1.0),
+                   (None, "race", "A"): (1, 0, 1, 0, None), (None, "sex", "F"): (1, 0, 1, 0, None)}
+    assert shuffles_by_score(result) == 1
