prediction_calibration_by_group: find deciles by their bounds

Symptom: The audit shuffled 247 MB and read back 417 MB for 0.09 GB of input.
Evidence: The plan paired predictions with subjects four times and dealt all scores of all groups out again, only to look up each score's decile.
Fix: The scored pairs are written once. Each score finds its decile by the first and last score of the model's ten deciles, which are sent to all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 822 -> 585 s, shuffle 2.42 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.48 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 386 -> 336 MB; at 6 GB of input CPU 3476 -> 1613 s, shuffle 12.99 -> 7.11 GB, spill 0.11 -> 0.00 GB, read 2.69 -> 2.86 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 938 -> 573 s, shuffle 2.47 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.48 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 386 -> 336 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equitab.functions.numeric import ratio, round2, share2
@@ -19,6 +19,10 @@ from equitab.sources.tables import read_table
 SCORE_RANGES = 4096
 
 
+def score_range(score: str) -> Column:
+    return F.floor(F.col(score) * SCORE_RANGES)
+
+
 def ranked_scores(rows: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Sum ``counts`` per ``by`` and score, and add ``below_<count>``: the sum over lower scores.
 
@@ -27,7 +31,7 @@ def ranked_scores(rows: DataFrame, by: Sequence[str], counts: Sequence[str]) ->
     """
     # A join on _range would drop NULLs on one side only; dropping them here keeps both uses alike.
     scores = rows.groupBy(*by, "score").agg(*[F.sum(c).alias(c) for c in counts]).withColumn(
-        "_range", F.floor(F.col("score") * SCORE_RANGES)).where("_range IS NOT NULL")
+        "_range", score_range("score")).where("_range IS NOT NULL")
     ranges = scores.groupBy(*by, "_range").agg(*[F.sum(c).alias(c) for c in counts])
     lower = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     inside = Window.partitionBy(*by, "_range").orderBy("score").rowsBetween(
@@ -70,16 +74,22 @@ def prediction_error_rates_by_group(spark: SparkSession, data_dir: str) -> DataF
 def prediction_calibration_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score and outcome rate per protected group, in deciles of all scores of a model."""
     model = ["model_name", "dataset"]
-    scored = _judged(spark, data_dir).where("score IS NOT NULL")
+    # Written, as the deciles and the groups both read it.
+    scored = written(_judged(spark, data_dir).where("score IS NOT NULL").drop("subject_id", "predicted_label"), "scored-predictions")
     ranks = ranked_scores(scored.select(*model, "score", F.lit(1).cast("long").alias("n")), model, ["n"])
-    totals = ranks.groupBy(*model).agg(F.sum("n").alias("total"))
-    deciles = ranks.join(totals, model).select(*model, "score", F.expr(
-        "CAST((10 * (below_n + n) + total - 1) DIV total AS INT)").alias("decile"))
+    totals = scored.groupBy(*model).agg(F.count(F.lit(1)).alias("total"))
+    decile = F.expr("CAST((10 * (below_n + n) + total - 1) DIV total AS INT)").alias("decile")
+    # Deciles follow the order of the ranks, so the first and last score of each tell which rows it holds.
+    # That is ten short rows per model, however many scores there are.
+    place = F.struct(score_range("score").alias("range"), "score")
+    deciles = ranks.join(F.broadcast(totals), model).groupBy(*model, decile).agg(
+        F.min(place).alias("_first"), F.max(place).alias("_last"))
     rows = attribute_rows(scored, PRESET_ATTRIBUTES, "dataset").where("grp IS NOT NULL")
-    # Grouping by score first keeps the join small where scores repeat.
     groups = rows.groupBy(*model, "attribute", "grp", "score").agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos"))
-    return groups.join(deciles, [*model, "score"]).groupBy(*model, "attribute", "grp", "decile").agg(
+    placed = groups.join(F.broadcast(deciles), model).where(place.between(F.col("_first"), F.col("_last")))
+    # Adding scores from low to high keeps the last digits of their means steady.
+    return placed.sortWithinPartitions("score").groupBy(*model, "attribute", "grp", "decile").agg(
         F.sum("n").alias("_n"), F.sum("pos").alias("_pos"), F.sum(F.col("score") * F.col("n")).alias("_score")).select(
         *model, "attribute", "grp", "decile", F.col("_n").alias("n"), ratio("_score", "_n").alias("mean_score"),
         ratio("_pos", "_n").alias("outcome_rate"))

@@ -93,3 +93,11 @@ def test_error_rates_of_odd_rows(spark, odd_rows):
     assert got == {("m", "race", "A"): (1, 1, 1, 1, 0.75), ("m", "sex", "F"): (1, 1, 0, 0, 1.0),
                    (None, "race", "A"): (1, 0, 1, 0, None), (None, "sex", "F"): (1, 0, 1, 0, None)}
     assert shuffles_by_score(result) == 1
+
+
+def test_calibration_of_odd_rows(spark, odd_rows):
+    result = error_audits.prediction_calibration_by_group(spark, odd_rows)
+    got = {(r.model_name, r.attribute, r.grp, r.decile): (r.n, r.mean_score, r.outcome_rate) for r in result.collect()}
+    assert got == {("m", "race", "A", 8): (2, 0.4, 0.5), ("m", "race", "A", 10): (1, 0.9, 1.0), ("m", "sex", "F", 3): (1, 0.1, 1.0),
+                   ("m", "sex", "F", 8): (1, 0.4, 0.0), ("m", "sex", "F", 10): (1, 0.9, 1.0)}
+    assert shuffles_by_score(result) == 2  # for the ranks and for the groups
